@@ -248,3 +248,106 @@ def flight_standard_scale(spark: SparkSession, data_dir: str, out_dir: str | Non
     write_parquet(stats_df.coalesce(1), f"{out}/stats")
     stats = {r["column"]: (r["mean"], r["std"]) for r in spark.read.parquet(f"{out}/stats").collect()}
     return apply_standard_scale(df, {c: stats[c] for c in cols}, [ID])
+
+
+# ---------------------------------------------------------------- imputation of elapsed time
+
+TARGET = "ActualElapsedTime"
+
+
+def held_out(spark: SparkSession, data_dir: str, rate: float = 0.10, seed: int = 42) -> DataFrame:
+    """One row per load id with a tenth of observed elapsed times hidden; truth kept beside."""
+    from mendtable.operators.impute import hide_at_rate
+    df = one_per_record(flights(spark, data_dir))
+    return hide_at_rate(df, TARGET, ID, rate, seed)
+
+
+def _receiver_rows(masked: DataFrame, imputed: DataFrame) -> DataFrame:
+    return (masked.where(F.col(TARGET).isNull()).select(ID, "was_hidden", "truth")
+            .join(imputed, ID, "left").select(ID, "was_hidden", "truth", "imputed"))
+
+
+def knn_imputed(masked: DataFrame, features: list[str], k: int = 5) -> DataFrame:
+    from mendtable.operators.neighbors import knn_fill
+    receivers = masked.where(F.col(TARGET).isNull())
+    donors = masked.where(F.col(TARGET).isNotNull())
+    return knn_fill(receivers, donors, ID, features, TARGET, k)
+
+
+def flight_knn_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean elapsed time of the 5 nearest flights on the 24 unscaled numeric columns."""
+    masked = held_out(spark, data_dir).persist()
+    return _receiver_rows(masked, knn_imputed(masked, numeric_features(flights(spark, data_dir))))
+
+
+def flight_knn_scaled_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As the unscaled fill, but distances on z-scores (statistics taken after hiding)."""
+    from mendtable.operators.neighbors import knn_fill
+    masked = held_out(spark, data_dir).persist()
+    cols = numeric_features(flights(spark, data_dir))
+    stats_df = standard_scale_stats(masked, cols)
+    stats = {r["column"]: (r["mean"], r["std"]) for r in stats_df.collect()}
+    scaled = apply_standard_scale(masked, stats, [ID, F.col(TARGET).alias("__value")])
+    receivers = scaled.where(F.col(TARGET).isNull())
+    donors = scaled.where(F.col(TARGET).isNotNull())
+    fills = knn_fill(receivers, donors, ID, cols, "__value", 5)
+    return _receiver_rows(masked, fills)
+
+
+def mice_imputed(masked: DataFrame, features: list[str], sweeps: int = 5, candidates: int = 5,
+                 seed: int = 42) -> DataFrame:
+    from mendtable.operators.mice import mice
+    done = mice(masked.select(ID, *features), ID, features, datasets=1, sweeps=sweeps,
+                candidates=candidates, seed=seed)
+    return done.where(F.col(f"__miss_{TARGET}")).select(ID, F.col(TARGET).alias("imputed"))
+
+
+def flight_mice_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One chained-equations dataset, 5 sweeps, matching from 5 candidates, seed 42."""
+    masked = held_out(spark, data_dir).persist()
+    return _receiver_rows(masked, mice_imputed(masked, numeric_features(flights(spark, data_dir))))
+
+
+def flight_imputation_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE and correlation on held-out elapsed times for constant, KNN and MICE fills."""
+    from mendtable.operators.impute import score_fill
+    raw = one_per_record(flights(spark, data_dir))
+    masked = held_out(spark, data_dir).persist()
+    features = numeric_features(raw)
+    # The constant is the median of all observed values before hiding (the reference choice).
+    median = raw.agg(F.median(TARGET)).first()[0]
+    constant = masked.where(F.col(TARGET).isNull()).select(ID, F.lit(median).alias("imputed"))
+    out = None
+    for name, filled in (("constant", constant), ("knn", knn_imputed(masked, features)),
+                         ("mice", mice_imputed(masked, features))):
+        scored = score_fill(_receiver_rows(masked, filled), "truth", "imputed", "was_hidden")
+        scored = scored.select(F.lit(name).alias("method"), "*")
+        out = scored if out is None else out.unionByName(scored)
+    return out
+
+
+def merge_fill(table: DataFrame, updates: DataFrame, column: str = TARGET, key: str = ID) -> DataFrame:
+    """Fill only missing cells of ``column`` from ``updates`` (key, value), flagging them.
+
+    Observed cells are never overwritten and keys absent from the table add nothing, so
+    merging the same updates twice changes nothing.  Updates are reduced to one value per
+    key first so that repeated keys cannot multiply rows.
+    """
+    upd = updates.groupBy(key).agg(F.first("value", ignorenulls=True).alias("__v"))
+    cols = table.columns
+    joined = table.join(upd, key, "left")
+    filled = F.col(column).isNull() & F.col("__v").isNotNull()
+    return joined.select(*[F.when(filled, F.col("__v")).otherwise(F.col(c)).alias(c) if c == column else F.col(c)
+                           for c in cols], filled.alias("imputed"))
+
+
+def write_back_imputed_from(spark: SparkSession, table_dir: str, updates: DataFrame) -> DataFrame:
+    """Merge updates into a stored flights table as a new committed snapshot.
+
+    The merged table is written as a complete new snapshot and becomes visible only when
+    its write has committed, so a failure half-way leaves the stored table unchanged.
+    """
+    from mendtable.sources import versioned
+    versioned.upsert(spark, table_dir, updates,
+                     lambda cur, new: merge_fill(cur.drop("imputed") if "imputed" in cur.columns else cur, new))
+    return versioned.read(spark, table_dir)
