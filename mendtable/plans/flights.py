@@ -351,3 +351,29 @@ def write_back_imputed_from(spark: SparkSession, table_dir: str, updates: DataFr
     versioned.upsert(spark, table_dir, updates,
                      lambda cur, new: merge_fill(cur.drop("imputed") if "imputed" in cur.columns else cur, new))
     return versioned.read(spark, table_dir)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+FAST_FLIGHT_SHARE_SQL = """
+SELECT count(*)::BIGINT AS n_rows, count_if(speed > 650)::BIGINT AS n_fast,
+       count_if(speed > 650)::DOUBLE / count(*) AS share
+FROM (SELECT CASE WHEN Distance IS NULL OR AirTime IS NULL THEN NULL
+                  WHEN AirTime = 0 AND Distance = 0 THEN NULL
+                  WHEN AirTime = 0 AND Distance > 0 THEN 'inf'::DOUBLE
+                  WHEN AirTime = 0 THEN '-inf'::DOUBLE
+                  ELSE Distance / AirTime * 60 END AS speed FROM flights)
+"""
+
+FLIGHT_COLUMNS = [f.name for f in __import__("mendtable.sources.schemas", fromlist=["FLIGHTS"]).FLIGHTS.fields]
+
+FLIGHT_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", {i + 1} AS position, count_if({c} IS NULL)::BIGINT AS null_count, "
+    f"100.0 * count_if({c} IS NULL) / count(*) AS missing_percent, count({c})::BIGINT AS non_null FROM flights"
+    for i, c in enumerate(FLIGHT_COLUMNS))
+
+FLIGHT_SAMPLE_SQL = """
+SELECT * EXCLUDE (u) FROM (
+  SELECT *, ('0x' || substr(md5('42:sample:' || record_id::VARCHAR), 1, 8))::BIGINT / 4294967296.0 AS u
+  FROM flights) ORDER BY u, record_id LIMIT 20000
+"""

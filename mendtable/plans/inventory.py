@@ -435,3 +435,52 @@ def inventory_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     for o in outs[1:]:
         result = result.unionByName(o)
     return result
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+INVENTORY_COLUMNS = [f.name for f in __import__("mendtable.sources.schemas", fromlist=["INVENTORY"]).INVENTORY.fields]
+
+
+def _select_with(replacements: dict[str, str]) -> str:
+    return ", ".join(f"{replacements[c]} AS {c}" if c in replacements else c for c in INVENTORY_COLUMNS)
+
+
+_NA_MASK = "(CARRIER_NAME = 'Nor-Am Airways' AND CARRIER IS NULL)"
+CARRIER_CODE_REPAIR_SQL = "SELECT " + _select_with({
+    "CARRIER": f"CASE WHEN {_NA_MASK} THEN 'NA' ELSE CARRIER END",
+    "UNIQUE_CARRIER": f"CASE WHEN {_NA_MASK} THEN 'NA' ELSE UNIQUE_CARRIER END"}) + " FROM aircraft_inventory"
+
+MANUFACTURE_YEAR_FILL_SQL = "SELECT " + _select_with({
+    "MANUFACTURE_YEAR": "COALESCE(MANUFACTURE_YEAR, CASE WHEN min(MANUFACTURE_YEAR) OVER w = max(MANUFACTURE_YEAR) OVER w "
+                        "THEN min(MANUFACTURE_YEAR) OVER w END)"}) + \
+    " FROM aircraft_inventory WINDOW w AS (PARTITION BY TAIL_NUMBER)"
+
+SEAT_CAPACITY_FILL_SQL = "SELECT " + _select_with({
+    c: f"CASE WHEN MODEL IS NULL THEN {c} ELSE COALESCE({c}, median({c}) OVER (PARTITION BY MODEL)) END"
+    for c in (SEATS, CAPACITY)}) + " FROM aircraft_inventory"
+
+SEAT_QUANTILES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count({c})::BIGINT AS n, min({c}) AS min, quantile_cont({c}, 0.25) AS q25, "
+    f"quantile_cont({c}, 0.5) AS median, quantile_cont({c}, 0.75) AS q75, max({c}) AS max FROM aircraft_inventory"
+    for c in (SEATS, CAPACITY))
+
+MEDIAN_SEATS_BY_MODEL_SQL = "\nUNION ALL\n".join(
+    f"SELECT MODEL, '{c}' AS \"column\", count({c})::BIGINT AS n, median({c}) AS median FROM aircraft_inventory "
+    f"WHERE MODEL IS NOT NULL GROUP BY MODEL HAVING count({c}) > 0" for c in (SEATS, CAPACITY))
+
+MODELS_WITHOUT_SEATS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", MODEL, count(*)::BIGINT AS rows FROM aircraft_inventory "
+    f"WHERE MODEL IS NOT NULL GROUP BY MODEL HAVING count({c}) = 0" for c in (SEATS, CAPACITY))
+
+CARRIER_NULL_COOCCURRENCE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS first, '{b}' AS second, count_if({a} IS NULL AND {b} IS NULL)::BIGINT AS both_null, "
+    f"count_if({a} IS NULL AND {b} IS NOT NULL)::BIGINT AS only_first, "
+    f"count_if({a} IS NOT NULL AND {b} IS NULL)::BIGINT AS only_second, "
+    f"count_if({a} IS NOT NULL AND {b} IS NOT NULL)::BIGINT AS neither FROM aircraft_inventory"
+    for a, b in NULL_PAIRS)
+
+TAIL_YEAR_COVERAGE_SQL = """
+SELECT DISTINCT TAIL_NUMBER, MANUFACTURE_YEAR, MODEL, YEAR FROM aircraft_inventory
+WHERE TAIL_NUMBER IN (SELECT TAIL_NUMBER FROM aircraft_inventory WHERE MANUFACTURE_YEAR IS NULL)
+"""

@@ -102,3 +102,13 @@ def age_imputed_distributions(spark: SparkSession, data_dir: str, width: float =
     return counts.select("method", F.col("dataset").cast("int").alias("dataset"), "bin",
                          (F.lit(lo) + F.col("bin") * F.lit(width)).alias("bin_lo"), "count",
                          (F.col("count") / F.sum("count").over(Window.partitionBy("method", "dataset"))).alias("share"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+PASSENGER_COLUMNS = [f.name for f in __import__("mendtable.sources.schemas", fromlist=["PASSENGERS"]).PASSENGERS.fields]
+
+PASSENGER_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", {i + 1} AS position, count({c})::BIGINT AS non_null, "
+    f"count_if({c} IS NULL)::BIGINT AS null_count, 100.0 * count_if({c} IS NULL) / count(*) AS missing_percent "
+    f"FROM passengers" for i, c in enumerate(PASSENGER_COLUMNS))
