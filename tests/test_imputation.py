@@ -127,3 +127,23 @@ def test_mice_fills_only_with_observed_values(spark):
     # Matching on a strong predictor beats the mean.
     truth = 2 * merged.loc[merged["__miss_b"], "a"]
     assert np.sqrt(((merged.loc[merged["__miss_b"], "b"] - truth) ** 2).mean()) < np.std(b[~np.isnan(b)])
+
+
+def test_one_dimensional_grouped_nearest_equals_brute_force(spark):
+    from mendtable.operators.neighbors import nearest
+    rng = np.random.default_rng(11)
+    rows = []
+    for ds in range(3):
+        for i in range(700):
+            rows.append((ds, i, float(np.round(rng.normal() * 10, 1)), bool(rng.random() < 0.3)))
+    pdf = pd.DataFrame(rows, columns=["dataset", "id", "p", "recv"])
+    df = spark.createDataFrame(pdf, "dataset int, id long, p double, recv boolean")
+    got = nearest(df.where("recv"), df.where("not recv"), "id", ["p"], 3, p=1, bands=["p"], groups=["dataset"],
+                  bucket_rows=16).toPandas()
+    for (ds, rid), grp in got.groupby(["dataset", "rid"]):
+        part = pdf[(pdf.dataset == ds) & ~pdf.recv]
+        v = pdf[(pdf.dataset == ds) & (pdf.id == rid)].p.iat[0]
+        d = (part.p - v).abs().to_numpy()
+        order = np.lexsort((part.id.to_numpy(), d))[:3]
+        assert list(grp.sort_values("rank").did) == list(part.id.to_numpy()[order])
+    assert got.groupby(["dataset", "rid"]).ngroups == int(pdf.recv.sum())
