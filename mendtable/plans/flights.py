@@ -314,7 +314,8 @@ def flight_imputation_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = one_per_record(flights(spark, data_dir))
     masked = held_out(spark, data_dir).persist()
     features = numeric_features(raw)
-    # The constant is the median of all observed values before hiding (the reference choice).
+    # The constant is the median of all observed values taken before hiding, so the
+    # constant method sees the held-out values; that is how this benchmark is defined.
     median = raw.agg(F.median(TARGET)).first()[0]
     constant = masked.where(F.col(TARGET).isNull()).select(ID, F.lit(median).alias("imputed"))
     out = None
@@ -353,7 +354,7 @@ def write_back_imputed_from(spark: SparkSession, table_dir: str, updates: DataFr
     return versioned.read(spark, table_dir)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- the same results as SQL (DuckDB dialect)
 
 FAST_FLIGHT_SHARE_SQL = """
 SELECT count(*)::BIGINT AS n_rows, count_if(speed > 650)::BIGINT AS n_fast,

@@ -437,7 +437,7 @@ def inventory_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- the same results as SQL (DuckDB dialect)
 
 INVENTORY_COLUMNS = [f.name for f in __import__("mendtable.sources.schemas", fromlist=["INVENTORY"]).INVENTORY.fields]
 

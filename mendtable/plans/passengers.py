@@ -104,7 +104,7 @@ def age_imputed_distributions(spark: SparkSession, data_dir: str, width: float =
                          (F.col("count") / F.sum("count").over(Window.partitionBy("method", "dataset"))).alias("share"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- the same results as SQL (DuckDB dialect)
 
 PASSENGER_COLUMNS = [f.name for f in __import__("mendtable.sources.schemas", fromlist=["PASSENGERS"]).PASSENGERS.fields]
 
