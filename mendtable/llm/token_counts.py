@@ -32,12 +32,13 @@ def rank_scores(ranks: Mapping[bytes, int]) -> dict[bytes, float]:
 
 
 class ForwardTrie:
-    """Nodes of bytes with the best (score, tokens) of the path from the root; fewer tokens win ties.
+    """Nodes of bytes, each with the best score of the path from the root and its number of tokens.
 
     Single bytes missing from the vocabulary score ``unknown``, so every pre-token can be segmented.
+    Of equal scores, the one with the longest last piece counts.  A trie of ``max_nodes`` starts anew.
     """
 
-    def __init__(self, scores: Mapping[bytes, float], max_nodes: int = 2_000_000, unknown: float = -30.0):
+    def __init__(self, scores: Mapping[bytes, float], max_nodes: int = 500_000, unknown: float = -30.0):
         self.scores, self.max_nodes, self.unknown = scores, max_nodes, unknown
         self.longest = max([1, *map(len, scores)])
         self._clear()
@@ -53,20 +54,22 @@ class ForwardTrie:
             return known
         if self.nodes > self.max_nodes:
             self._clear()
-        node, best = self.root, [(0.0, 0)]
+        children, piece, best, tokens = self.root, self.scores.get, [0.0], [0]
         for end, byte in enumerate(word, 1):
-            held = node.get(byte)
-            if held is None:
-                options = [(best[end - 1][0] + self.scores.get(word[end - 1:end], self.unknown), best[end - 1][1] - 1)]
-                for start in range(max(0, end - self.longest), end - 1):
-                    if (score := self.scores.get(word[start:end])) is not None:
-                        options.append((best[start][0] + score, best[start][1] - 1))
-                held = node[byte] = (max(options), {})
+            node = children.get(byte)
+            if node is None:
+                top, last = best[-1] + piece(word[end - 1:end], self.unknown), end - 1
+                for start in range(end - 2, max(0, end - self.longest) - 1, -1):
+                    score = piece(word[start:end])
+                    if score is not None and best[start] + score >= top:
+                        top, last = best[start] + score, start
+                node = children[byte] = (top, tokens[last] + 1, {})
                 self.nodes += 1
-            best.append(held[0])
-            node = held[1]
-        self.counts[word] = -best[-1][1]
-        return self.counts[word]
+            top, n, children = node
+            best.append(top)
+            tokens.append(n)
+        self.counts[word] = tokens[-1]
+        return tokens[-1]
 
 
 def count_tokens(docs: DataFrame, scores: Mapping[bytes, float]) -> DataFrame:
