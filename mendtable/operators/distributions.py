@@ -41,7 +41,10 @@ def equal_width_edges(lo: float, hi: float, bins: int) -> tuple[float, float, in
 def bin_index(x, lo: float, hi: float, bins: int):
     """Bin 0..bins-1 of ``x`` in equal-width bins on [lo, hi]; the maximum joins the last bin."""
     width = (hi - lo) / bins
-    return F.least(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
+    near = F.least(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(bins - 1))
+    # The quotient is rounded, so a value next to an edge may belong one bin lower or higher.
+    return (near - F.when(x < F.lit(lo) + near * F.lit(width), 1).otherwise(0)
+            + F.when((near < bins - 1) & (x >= F.lit(lo) + (near + 1) * F.lit(width)), 1).otherwise(0)).cast("int")
 
 
 def histogram(df: DataFrame, spec: dict[str, int], with_share: bool = True) -> DataFrame:

@@ -330,16 +330,17 @@ def flight_imputation_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_fill(table: DataFrame, updates: DataFrame, column: str = TARGET, key: str = ID) -> DataFrame:
     """Fill only missing cells of ``column`` from ``updates`` (key, value), flagging them.
 
-    Observed cells are never overwritten and keys absent from the table add nothing, so
+    Cells filled by earlier merges keep their flag.  Observed cells are never overwritten and keys absent from the table add nothing, so
     merging the same updates twice changes nothing.  Updates are reduced to one value per
     key first so that repeated keys cannot multiply rows.
     """
     upd = updates.groupBy(key).agg(F.first("value", ignorenulls=True).alias("__v"))
-    cols = table.columns
+    cols = [c for c in table.columns if c != "imputed"]
+    before = F.col("imputed") if "imputed" in table.columns else F.lit(False)
     joined = table.join(upd, key, "left")
     filled = F.col(column).isNull() & F.col("__v").isNotNull()
     return joined.select(*[F.when(filled, F.col("__v")).otherwise(F.col(c)).alias(c) if c == column else F.col(c)
-                           for c in cols], filled.alias("imputed"))
+                           for c in cols], (filled | before).alias("imputed"))
 
 
 def write_back_imputed_from(spark: SparkSession, table_dir: str, updates: DataFrame) -> DataFrame:
@@ -349,8 +350,7 @@ def write_back_imputed_from(spark: SparkSession, table_dir: str, updates: DataFr
     its write has committed, so a failure half-way leaves the stored table unchanged.
     """
     from mendtable.sources import versioned
-    versioned.upsert(spark, table_dir, updates,
-                     lambda cur, new: merge_fill(cur.drop("imputed") if "imputed" in cur.columns else cur, new))
+    versioned.upsert(spark, table_dir, updates, merge_fill)
     return versioned.read(spark, table_dir)
 
 

@@ -35,9 +35,12 @@ def read_csv_typed(spark: SparkSession, path: str | Sequence[str], schema: T.Str
 
 def read_csv_exact(spark: SparkSession, path: str | Sequence[str], schema: T.StructType,
                    multiline: bool = True) -> DataFrame:
-    """Read CSV by header where only an unquoted empty field is null (a quoted one is '')."""
+    """Read CSV by header where only an unquoted empty field is null (a quoted one is '').
+
+    The null mark is a character that no text holds, so that it can't be taken for an empty text.
+    """
     raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", multiline)
-           .option("nullValue", "").option("emptyValue", "").option("mode", "FAILFAST").csv(path))
+           .option("nullValue", "\0").option("emptyValue", "").option("mode", "FAILFAST").csv(path))
     return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

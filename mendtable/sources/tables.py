@@ -30,5 +30,6 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """CSV with a header row and no index; quotes doubled inside quoted fields."""
     (df.write.mode(mode).option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "").option("emptyValue", '""').csv(path))
     return path
