@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
 from collections.abc import Iterator, Mapping
 from math import log
 
@@ -31,45 +32,49 @@ def rank_scores(ranks: Mapping[bytes, int]) -> dict[bytes, float]:
     return {piece: -log(r + 1) - total for piece, r in ranks.items()}
 
 
-class ForwardTrie:
-    """Nodes of bytes, each with the best score of the path from the root and its number of tokens.
+class ForwardTrie(dict):
+    """Pre-tokens with the number of tokens in their best segmentation, found when first looked up.
 
-    Single bytes missing from the vocabulary score ``unknown``, so every pre-token can be segmented.
+    Node n, reached by the bytes of a prefix, has the prefix's best score and number of tokens at place n of two
+    arrays.  Single bytes missing from the vocabulary score ``unknown``, so every pre-token can be segmented.
     Of equal scores, the one with the longest last piece counts.  A trie of ``max_nodes`` starts anew.
     """
 
-    def __init__(self, scores: Mapping[bytes, float], max_nodes: int = 500_000, unknown: float = -30.0):
-        self.scores, self.max_nodes, self.unknown = scores, max_nodes, unknown
-        self.longest = max([1, *map(len, scores)])
-        self._clear()
-
-    def _clear(self) -> None:
-        self.root: dict = {}
-        self.counts: dict[bytes, int] = {}
-        self.nodes = 0
-
-    def count(self, word: bytes) -> int:
-        """Tokens of a pre-token's best segmentation."""
-        if (known := self.counts.get(word)) is not None:
-            return known
-        if self.nodes > self.max_nodes:
-            self._clear()
-        children, piece, best, tokens = self.root, self.scores.get, [0.0], [0]
+    def __init__(self, scores: dict[bytes, float], max_nodes: int = 1_000_000, unknown: float = -30.0):
+        super().__init__()
+        self.max_nodes = max_nodes
+        # Every ending of a piece is a key, so that the search for last pieces stops where no longer one can match.
+        self.endings = dict.fromkeys((p[i:] for p in scores for i in range(len(p))), float("-inf"))
+        self.endings |= {bytes([b]): unknown for b in range(256)} | scores
+        self._plant()
+
+    def _plant(self) -> None:
+        self.clear()
+        #: The next node for a node and a byte, as node * 256 + byte.
+        self.children: dict[int, int] = {}
+        self.best, self.tokens = array("d", [0.0]), array("q", [0])
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self.best) > self.max_nodes:
+            self._plant()
+        children, ending, node = self.children, self.endings.get, 0
+        path = [0]
         for end, byte in enumerate(word, 1):
-            node = children.get(byte)
+            step = node * 256 + byte
+            node = children.get(step)
             if node is None:
-                top, last = best[-1] + piece(word[end - 1:end], self.unknown), end - 1
-                for start in range(end - 2, max(0, end - self.longest) - 1, -1):
-                    score = piece(word[start:end])
-                    if score is not None and best[start] + score >= top:
-                        top, last = best[start] + score, start
-                node = children[byte] = (top, tokens[last] + 1, {})
-                self.nodes += 1
-            top, n, children = node
-            best.append(top)
-            tokens.append(n)
-        self.counts[word] = tokens[-1]
-        return tokens[-1]
+                top, start, last = float("-inf"), end - 1, end - 1
+                while start >= 0 and (score := ending(word[start:end])) is not None:
+                    score += self.best[path[start]]
+                    if score >= top:
+                        top, last = score, start
+                    start -= 1
+                node = children[step] = len(self.best)
+                self.best.append(top)
+                self.tokens.append(self.tokens[path[last]] + 1)
+            path.append(node)
+        self[word] = self.tokens[node]
+        return self[word]
 
 
 def count_tokens(docs: DataFrame, scores: Mapping[bytes, float]) -> DataFrame:
@@ -85,7 +90,7 @@ def count_tokens(docs: DataFrame, scores: Mapping[bytes, float]) -> DataFrame:
         for batch in batches:
             words = [PRE_TOKEN.findall(t) if t else [] for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_pretokens": [len(w) for w in words],
-                                "n_tokens": [sum(map(trie.count, w)) for w in words]})
+                                "n_tokens": [sum(map(trie.__getitem__, w)) for w in words]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(
