@@ -199,11 +199,14 @@ def dedupe_flights(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def sample_rows(df: DataFrame, n: int, id_col: str, salt: str = "sample", seed: int = 42) -> DataFrame:
     """Exactly min(n, rows) rows, the n smallest by (u(salt, id), id).
 
-    A bounded top-n: each partition keeps its n best and one task merges them, so memory
-    and shuffle are O(n * partitions), independent of the table size.
+    Only rows below a cutoff of u are ranked.  It starts where about 2n rows are expected and
+    doubles while fewer than n lie below it, so the ranking doesn't grow with the table.
     """
-    u = uniform(salt, id_col, seed)
-    return df.withColumn("__u", u).orderBy("__u", id_col).limit(n).drop("__u")
+    drawn = df.withColumn("__u", uniform(salt, id_col, seed))
+    share = 2 * n / max(1, df.count())
+    while share < 1 and drawn.where(F.col("__u") < share).count() < n:
+        share *= 2
+    return drawn.where(F.col("__u") < share).orderBy("__u", id_col).limit(n).drop("__u")
 
 
 def flight_sample(spark: SparkSession, data_dir: str, n: int = 20000) -> DataFrame:
@@ -267,11 +270,11 @@ def _receiver_rows(masked: DataFrame, imputed: DataFrame) -> DataFrame:
             .join(imputed, ID, "left").select(ID, "was_hidden", "truth", "imputed"))
 
 
-def knn_imputed(masked: DataFrame, features: list[str], k: int = 5) -> DataFrame:
+def knn_imputed(masked: DataFrame, features: list[str], k: int = 5, groups: tuple[str, ...] = ()) -> DataFrame:
     from mendtable.operators.neighbors import knn_fill
     receivers = masked.where(F.col(TARGET).isNull())
     donors = masked.where(F.col(TARGET).isNotNull())
-    return knn_fill(receivers, donors, ID, features, TARGET, k)
+    return knn_fill(receivers, donors, ID, features, TARGET, k, groups=groups)
 
 
 def flight_knn_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,6 +283,13 @@ def flight_knn_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _receiver_rows(masked, knn_imputed(masked, numeric_features(flights(spark, data_dir))))
 
 
+def flight_knn_block_by(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean elapsed time of the 5 nearest flights of the same carrier and month, for very large tables."""
+    masked = held_out(spark, data_dir).persist()
+    features = numeric_features(flights(spark, data_dir))
+    return _receiver_rows(masked, knn_imputed(masked, features, groups=("Reporting_Airline", "Month")))
+
+
 def flight_knn_scaled_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """As the unscaled fill, but distances on z-scores (statistics taken after hiding)."""
     from mendtable.operators.neighbors import knn_fill

@@ -389,6 +389,11 @@ def size_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
         "status_column", "size", "value", "rows", "share")
 
 
+def inventory_size_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status shares with one column per size class; null where a status never occurs in a class."""
+    return size_status_shares(spark, data_dir).groupBy("status_column", "value").pivot("size", list(feat.SIZE_LABELS)).agg(F.first("share"))
+
+
 def size_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """After filling seats with the raw-model median, the type mix in each seat quartile."""
     filled = fill_group_median(inventory(spark, data_dir), "MODEL", [SEATS]).persist()

@@ -59,6 +59,20 @@ def test_knn_equals_brute_force_with_nulls_and_repeats(spark):
     assert np.allclose(got.reindex(want.index).to_numpy(), want.to_numpy())
 
 
+def test_knn_fill_within_groups_matches_brute_force(spark):
+    rng = np.random.default_rng(11)
+    pdf = pd.DataFrame({"id": range(300), "g": rng.choice(["a", "b", "NA"], 300), "a": rng.normal(size=300), "y": rng.normal(size=300)})
+    pdf.loc[rng.random(300) < 0.2, "y"] = np.nan
+    pdf.loc[len(pdf)] = [300, "alone", 0.5, np.nan]
+    df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None), "id long, g string, a double, y double")
+    got = knn_fill(df.where("y is null"), df.where("y is not null"), "id", ["a", "y"], "y", 3, groups=["g"]).toPandas().set_index("id")["imputed"]
+    donors = pdf[pdf["y"].notna()]
+    for _, row in pdf[pdf["y"].isna()].iterrows():
+        own = donors[donors["g"] == row["g"]]
+        near = own.assign(d=(own["a"] - row["a"]).abs()).sort_values(["d", "id"]).head(3)
+        assert np.isclose(got[row["id"]], (near if len(near) else donors)["y"].mean())
+
+
 def test_flag_lowest_exact_count(spark):
     df = spark.range(0, 1111).withColumnRenamed("id", "k")
     out = flag_lowest(df, uniform("x", "k"), ["k"], 222, buckets=16)
@@ -84,6 +98,20 @@ def test_boxcox_matches_dense_numpy_search(spark):
     assert abs(lam - best) < 2e-4 and ll(lam) >= ll(best) - 1e-9
 
 
+def test_boxcox_finds_a_far_maximum_and_a_logarithm(spark):
+    rng = np.random.default_rng(6)
+    normal = rng.normal(size=4000)
+    for lam in (0.0, -15.0):
+        y = np.exp(normal / 4) if lam == 0 else (1 + lam * normal / 300) ** (1 / lam)
+        df = spark.createDataFrame(pd.DataFrame({"x": y - 1}))
+        found = fit_boxcox(df, "x")["lambda"]
+
+        def variance(v):
+            z = np.log(y) - np.log(y).mean()
+            return (z if v == 0 else np.expm1(v * z) / v).var()
+        assert abs(found - lam) < 1.5 and variance(found) <= min(variance(found - 1e-3), variance(found + 1e-3))
+
+
 def test_size_classes_right_closed(spark):
     df = spark.createDataFrame([(0.0,), (10.0,), (20.0,), (30.0,), (40.0,), (-1.0,), (None,)], "s double")
     edges = quartile_edges(df.where("s >= 0"), "s")
