@@ -9,6 +9,8 @@ from mendtable.functions.numeric import clip_log1p, hhmm_to_hours, rate_per_hour
 from mendtable.functions.rowhash import uniform
 from mendtable.operators import distributions as dist
 from mendtable.operators import profile
+from mendtable.operators.missingness import missingness_drivers
+from mendtable.plans import inventory
 from mendtable.session import run_dir
 from mendtable.sources.tables import read_table, write_csv, write_parquet
 
@@ -94,6 +96,12 @@ def flight_null_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("rows") / F.sum("rows").over(Window.partitionBy())).alias("share"))
 
 
+def flight_missingness_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the gaps in each incomplete column depend on each other numeric column."""
+    df = one_per_record(flights(spark, data_dir))
+    return missingness_drivers(df, numeric_features(df))
+
+
 def fast_flight_share(spark: SparkSession, data_dir: str, threshold: float = 650.0) -> DataFrame:
     """Share of all rows whose speed exceeds the threshold; infinite speeds count."""
     df = with_speed(flights(spark, data_dir))
@@ -189,6 +197,38 @@ def flight_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return spark.read.parquet(f"{out}/parquet")
 
 
+def enrich_with_fleet(df: DataFrame, fleet: DataFrame) -> DataFrame:
+    """Add carrier and aircraft details from the ``fleet`` inventory to each flight, without changing their number.
+
+    Aircraft details come from the tail number's latest inventory year that is not after the flight.
+    carrier_known and tail_known tell whether the inventory has the carrier code and tail number at all.
+    Only distinct (tail number, year) pairs meet the inventory's years, so busy aircraft cost no more than others.
+    """
+    carriers = fleet.where("CARRIER is not null").groupBy(F.col("CARRIER").alias("code")).agg(F.min("CARRIER_NAME").alias("carrier_name"))
+    details = ["MANUFACTURE_YEAR", "NUMBER_OF_SEATS", "MANUFACTURER", "MODEL"]
+    aircraft = fleet.where("TAIL_NUMBER is not null").groupBy(F.col("TAIL_NUMBER").alias("tail"), F.col("YEAR").alias("snapshot_year")).agg(
+        *[F.min(c).alias(c) for c in details], F.collect_set("CARRIER").alias("carriers"))
+    flown = df.select(F.col("Tail_Number").alias("tail"), F.col("Year").alias("flown")).distinct()
+    latest = flown.join(aircraft, "tail").groupBy("tail", "flown").agg(F.max_by(
+        F.struct("snapshot_year", "carriers", *details), F.when(F.col("snapshot_year") <= F.col("flown"), F.col("snapshot_year"))).alias("craft"))
+    found = (df.join(carriers, df["Reporting_Airline"] == carriers["code"], "left")
+             .join(latest, (df["Tail_Number"] == latest["tail"]) & (df["Year"] == latest["flown"]), "left"))
+    return found.select(
+        *[df[c] for c in df.columns], F.col("code").isNotNull().alias("carrier_known"), "carrier_name", F.col("tail").isNotNull().alias("tail_known"),
+        "craft.snapshot_year", F.array_contains("craft.carriers", F.col("Reporting_Airline")).alias("same_carrier"), *[f"craft.{c}" for c in details])
+
+
+def flight_fleet_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write flights with fleet details, and apart from them those with an unknown carrier or aircraft."""
+    out = out_dir or run_dir(spark, "flight_fleet_enrichment")
+    fleet = inventory.repair_and_standardise(inventory.inventory(spark, data_dir))
+    write_parquet(enrich_with_fleet(one_per_record(flights(spark, data_dir)), fleet), f"{out}/flights")
+    table = spark.read.parquet(f"{out}/flights")
+    write_parquet(table.where("not carrier_known or not tail_known"), f"{out}/unknown")
+    return table.select(ID, "carrier_known", "carrier_name", "snapshot_year", "same_carrier",
+                        "MANUFACTURE_YEAR", "NUMBER_OF_SEATS", "MANUFACTURER", "MODEL")
+
+
 def dedupe_flights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Drop repeated deliveries (one row per load id) and write the clean table."""
     out = out_dir or run_dir(spark, "dedupe_flights")

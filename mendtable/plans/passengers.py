@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mendtable.operators import impute, profile
+from mendtable.operators import impute, models, profile
 from mendtable.operators.mice import mice
-from mendtable.operators.neighbors import knn_fill
+from mendtable.operators.neighbors import knn_fill, nearest
 from mendtable.sources.tables import read_table
 
 ID = "passenger_id"
@@ -32,6 +33,31 @@ def embarked_mode_fill(spark: SparkSession, data_dir: str) -> DataFrame:
                            for c, v in fills.items()])
 
 
+def category_votes(df: DataFrame, column: str, k: int = 3) -> DataFrame:
+    """(passenger_id, column, imputed, votes): the commonest ``column`` among the k most similar passengers.
+
+    Similarity counts the scaled numeric columns that both passengers have.  A tie goes to the
+    value of the nearest neighbour.  Without any known value, imputed is null and votes is 0.
+    """
+    receivers, donors = df.where(F.col(column).isNull()), df.where(F.col(column).isNotNull())
+    out = receivers.select(ID, F.lit(column).alias("column"))
+    if donors.isEmpty():
+        return out.select("*", F.lit(None).cast("string").alias("imputed"), F.lit(0).alias("votes"))
+    near = nearest(receivers, donors, ID, NUMERIC, k, carry=[column], decimals=9)
+    votes = near.groupBy("rid", F.col(f"c_{column}").alias("value")).agg(F.count(F.lit(1)).cast("int").alias("votes"), F.min("rank").alias("first"))
+    best = votes.groupBy(F.col("rid").alias(ID)).agg(F.max(F.struct("votes", -F.col("first"), "value")).alias("best"))
+    return out.join(best, ID, "left").select(ID, "column", F.col("best.value").alias("imputed"), F.coalesce("best.votes", F.lit(0)).alias("votes"))
+
+
+def passenger_category_vote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing embarkation ports and decks, filled by a vote of the three most similar passengers."""
+    df = passengers(spark, data_dir)
+    stats = df.agg(*[f(c).alias(f"{name}_{c}") for c in NUMERIC for name, f in (("mean", F.avg), ("std", F.stddev_pop))]).first()
+    scaled = df.select(ID, "embarked", "deck", *[
+        ((F.col(c) - F.lit(stats[f"mean_{c}"])) / F.lit(stats[f"std_{c}"] or 1.0)).cast("double").alias(c) for c in NUMERIC]).persist()
+    return category_votes(scaled, "embarked").unionByName(category_votes(scaled, "deck"))
+
+
 def passenger_correlation_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlations on all rows against rows with age, and their difference."""
     df = passengers(spark, data_dir)
@@ -76,11 +102,14 @@ def passenger_age_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("age").alias("max"))
 
 
+def age_datasets(df: DataFrame, datasets: int) -> DataFrame:
+    """Chained-equation completions of the passenger table, in one long table keyed by dataset."""
+    return mice(df.select(ID, *NUMERIC), ID, NUMERIC, datasets=datasets, sweeps=10, candidates=3, seed=1)
+
+
 def age_mice_pooled(spark: SparkSession, data_dir: str, datasets: int = 50) -> DataFrame:
     """Fifty MICE completions (3-candidate matching) of each missing age, pooled by averaging."""
-    df = passengers(spark, data_dir).select(ID, *NUMERIC)
-    completed = mice(df, ID, NUMERIC, datasets=datasets, sweeps=10, candidates=3, seed=1)
-    return (completed.where("__miss_age").groupBy(ID)
+    return (age_datasets(passengers(spark, data_dir), datasets).where("__miss_age").groupBy(ID)
             .agg(F.sort_array(F.collect_list(F.struct("dataset", "age"))).alias("d"))
             .select(ID, F.transform("d", lambda x: x["age"]).alias("draws"))
             .withColumns({"pooled": F.aggregate("draws", F.lit(0.0), lambda a, x: a + x) / F.size("draws")})
@@ -88,6 +117,34 @@ def age_mice_pooled(spark: SparkSession, data_dir: str, datasets: int = 50) -> D
                                          / (F.size("draws") - 1))))
 
 
+def pooled_fits(observed: DataFrame, completed: DataFrame, predictors: list[str], target: str, datasets: int) -> DataFrame:
+    """Least squares on each completed dataset, pooled so that errors include what the gaps leave open.
+
+    One row per term.  The variance of a pooled estimate is the mean variance within datasets plus
+    (1 + 1/datasets) times the variance between them.  complete_case is the same fit on the rows of
+    ``observed`` without gaps.  If a dataset can't be fitted, its entries and the pooled values are null.
+    """
+    alone = models.least_squares_errors(observed.withColumn("dataset", F.lit(0)), predictors, target, "dataset").get(0)
+    fits = models.least_squares_errors(completed, predictors, target, "dataset")
+    rows = []
+    for i, term in enumerate(["intercept", *predictors]):
+        estimates, variances = ([float(fits[d][part][i]) if fits.get(d) else None for d in range(datasets)] for part in (0, 1))
+        pooled = (None, None, None, None)
+        if None not in estimates:
+            within, between = float(np.mean(variances)), float(np.var(estimates, ddof=1))
+            pooled = (float(np.mean(estimates)), within, between, float(np.sqrt(within + (1 + 1 / datasets) * between)))
+        rows.append((term, float(alone[0][i]) if alone else None, estimates, variances, *pooled))
+    return observed.sparkSession.createDataFrame(
+        rows, "term string, complete_case double, estimates array<double>, variances array<double>, "
+              "estimate double, within double, between double, std_error double")
+
+
+def pooled_survival_model(spark: SparkSession, data_dir: str, datasets: int = 50) -> DataFrame:
+    """Survival explained by class, age, family and fare, pooled over fifty completions of age."""
+    df = passengers(spark, data_dir)
+    return pooled_fits(df, age_datasets(df, datasets), ["pclass", "age", "sibsp", "parch", "fare"], "survived", datasets)
+
+
 def age_imputed_distributions(spark: SparkSession, data_dir: str, width: float = 5.0) -> DataFrame:
     """Five-year histograms (as shares) of observed and of every completed age series."""
     df = passengers(spark, data_dir)
