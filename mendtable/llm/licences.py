@@ -1,7 +1,8 @@
 """Recognise licences by the sentences that state them.
 
-Texts are cut into sentences and normalised.  Sentences known from licence texts become identifiers, and
-each document's sequence of identifiers is matched with ordered rules.  All steps are DataFrame operations.
+Texts are normalised, with marks where sentences and lines end.  Sentences known from licence texts that
+stand between two marks become identifiers, and each document's sequence of identifiers is matched with
+ordered rules.  All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -49,35 +50,45 @@ RULES = [
 ]
 
 
-def sentences(text: str | Column) -> Column:
-    """A text's sentences: cut after . : ; before white space, and at blank lines.
-
-    Single line breaks don't end a sentence unless a sentence mark stands before them, since licence texts are often wrapped.
-    """
-    return F.split(text, r"(?<=[.:;])\s+|\n\s*\n")
-
-
 def normalised(sentence: Column) -> Column:
     """Lower-case words, numbers and dots inside them, with single spaces; list marks and comment signs go."""
     plain = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.]+|\.(?!\p{N})", " ")
     return F.trim(F.regexp_replace(plain, " +", " "))
 
 
+def marked(text: Column) -> Column:
+    """A text normalised like a sentence, with a line break wherever a sentence or a line may end.
+
+    Sentences end at . : ; ! ? before white space.  Lines without letters and numbers, such as bare comment
+    signs, are blank and leave two line breaks.
+    """
+    lines = F.regexp_replace(F.concat(F.lit("\n"), text, F.lit("\n")), r"(?<=[.:;!?])\s+|\R", "\n")
+    plain = F.regexp_replace(F.lower(lines), r"[^\p{L}\p{N}.\n]+|\.(?!\p{N})", " ")
+    return F.regexp_replace(F.regexp_replace(plain, " +", " "), " ?\n ?", "\n")
+
+
+def any_of(known: list[str]) -> str:
+    """A pattern for normalised sentences in a marked text: whole lines or sentences, or runs of them without a blank line."""
+    longest_first = sorted(known, key=lambda s: (-len(s), s))
+    return r"(?<=\n)(?:" + "|".join(s.replace(".", "[.]").replace(" ", "[ \n]") for s in longest_first) + r")(?=\n)"
+
+
 def find_licences(docs: DataFrame, known: list[tuple[str, str]] = SENTENCES, rules: list[tuple[str, list[str]]] = RULES) -> DataFrame:
     """One row per document: doc_id, licences (distinct, in order of name), sentence_ids (in text order), unmatched.
 
     ``unmatched`` lists sentence identifiers that no rule took, which points to an incomplete or altered
-    licence.  Texts without known sentences, null ones too, have empty lists.  Rows that repeat a doc_id
-    are joined, their sentences in order of position.  Other columns are ignored.
+    licence.  A known sentence counts on lines of its own whatever stands around them, and when it is
+    wrapped.  Texts without known sentences, null ones too, have empty lists.  Rows that repeat a doc_id
+    are joined one after the other.  Other columns are ignored.
     """
     spark: SparkSession = docs.sparkSession
     table = spark.createDataFrame(known, "id string, sentence string").select("id", normalised(F.col("sentence")).alias("s")).distinct()
-    lengths = sorted({len(row.s) for row in table.select("s").collect()})
-    parts = docs.select("doc_id", F.posexplode(sentences("text")).alias("at", "raw"))
-    # Marks and spaces only shorten a sentence, so shorter ones can't match.
-    likely = parts.where(F.length("raw") >= lengths[0]).select("doc_id", "at", normalised(F.col("raw")).alias("s"))
-    found = likely.join(F.broadcast(table), "s").select("doc_id", F.struct("at", "id").alias("hit"))
-    rows = docs.select("doc_id", F.lit(None).cast("struct<at:int,id:string>").alias("hit")).unionByName(found)
+    pattern = any_of([row.s for row in table.select("s").distinct().collect()])
+    parts = docs.select("doc_id", F.explode(F.regexp_extract_all(marked(F.col("text")), F.lit(pattern), F.lit(0))).alias("raw"))
+    # These numbers rise within each text and keep the sentences of a row together.
+    placed = parts.select("doc_id", F.monotonically_increasing_id().alias("at"), F.translate("raw", "\n", " ").alias("s"))
+    found = placed.join(F.broadcast(table), "s").select("doc_id", F.struct("at", "id").alias("hit"))
+    rows = docs.select("doc_id", F.lit(None).cast("struct<at:bigint,id:string>").alias("hit")).unionByName(found)
     rows = rows.groupBy("doc_id").agg(F.transform(F.array_sort(F.collect_list("hit")), lambda h: h["id"]).alias("sentence_ids"))
 
     left, taken = F.concat(F.lit(" "), F.array_join("sentence_ids", "  "), F.lit(" ")), []
