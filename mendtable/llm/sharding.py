@@ -2,7 +2,8 @@
 
 Texts are ordered by hash, so that equal texts stand together as one atomic group.  The smallest shard
 capacity with which greedy filling needs no more than the wanted shards is found by binary search, and the
-order is cut there.  The search works on a histogram of the order.  Only the cells where a cut may fall
+order is cut there.  Groups larger than an even share get shards of their own first, so that their size
+doesn't set the capacity of the others.  The search works on a histogram of the order.  Only the cells where a cut may fall
 are split further, down to single groups, so the driver never holds the group sizes of the whole corpus.
 """
 
@@ -67,8 +68,8 @@ def _open_cells(cells: list[tuple], shards: int) -> list[int]:
     return sorted(i for i in found if cells[i][2] > 1)
 
 
-def cut_points(groups: DataFrame, shards: int) -> list[int]:
-    """Group hashes (as unsigned numbers) at which the second and later shards start.
+def cut_points(groups: DataFrame, shards: int) -> tuple[list[int], int]:
+    """Group hashes (as unsigned numbers) at which the second and later shards start, and the shards' capacity.
 
     ``groups`` has one row (group, bytes) per atomic group; shards are contiguous in unsigned order of group.
     """
@@ -85,7 +86,19 @@ def cut_points(groups: DataFrame, shards: int) -> list[int]:
         bits += STEP
         cells = sorted([c for i, c in enumerate(cells) if i not in set(split)] + histogram(inside, bits))
     sizes = [c[1] for c in cells]
-    return [cells[i][0] for i in greedy_cuts(sizes, smallest_capacity(sizes, shards))] if cells else []
+    capacity = smallest_capacity(sizes, shards)
+    return [cells[i][0] for i in greedy_cuts(sizes, capacity)], capacity
+
+
+def oversized(groups: DataFrame, shards: int) -> list[int]:
+    """Groups that hold more than an even share of what the larger ones leave, largest first."""
+    found, left = [], groups.agg(F.sum("bytes")).first()[0] or 0
+    for row in groups.orderBy(F.desc("bytes"), "group").limit(shards).collect():
+        if row["bytes"] * (shards - len(found)) <= left:
+            break
+        found.append(row["group"])
+        left -= row["bytes"]
+    return found
 
 
 def assign_shards(docs: DataFrame, shards: int = 24, overhead: int = 8, rows_per_task: int = 100_000) -> DataFrame:
@@ -93,16 +106,23 @@ def assign_shards(docs: DataFrame, shards: int = 24, overhead: int = 8, rows_per
 
     size is the text's UTF-8 bytes plus ``overhead``.  Equal texts share a shard, and so do all null texts
     (size ``overhead``, null text_crc32).  The largest shard is as small as any contiguous partition
-    allows; a group of copies larger than that sets the size of its shard.  Small tables may leave the last
-    shards empty.  doc_id may repeat or be null.  Extra columns are ignored.
+    allows.  A group of copies larger than an even share fills one of the last shards alone, and the others
+    share the rest evenly.  Tables of few groups may leave shards empty.  doc_id may repeat or be null.  Extra columns are ignored.
     """
     rows = stored(docs.select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + overhead).cast("long").alias("size"),
         F.crc32(F.col("text").cast("binary")).alias("text_crc32"), F.xxhash64("text").alias("group")), "sized")
-    cuts = cut_points(rows.groupBy("group").agg(F.sum("size").alias("bytes")), shards)
+    groups = stored(rows.groupBy("group").agg(F.sum("size").alias("bytes")), "groups")
+    cuts, capacity = cut_points(groups, shards)
+    if alone := oversized(groups, shards):
+        others, needed = cut_points(groups.where(~F.col("group").isin(alone)), shards - len(alone))
+        # With few groups, small ones may fit only beside a large one.
+        cuts, alone = (others, alone) if needed <= capacity else (cuts, [])
     # Flipping the top bit makes signed comparison follow unsigned order.
     place = F.col("group").bitwiseXOR(F.lit(-2**63))
     shard = sum((F.when(place >= F.lit(c - 2**63), 1).otherwise(0) for c in cuts), F.lit(0))
+    for n, group in enumerate(alone, shards - len(alone)):
+        shard = F.when(F.col("group") == group, n).otherwise(shard)
     parts = max(1, rows.count() // (rows_per_task * shards) + 1)
     rows = rows.select("doc_id", "size", "text_crc32", shard.cast("int").alias("shard"),
                        F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(parts)).alias("part"))

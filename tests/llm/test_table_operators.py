@@ -43,6 +43,17 @@ def test_shards_are_as_even_as_possible(spark):
     assert sharding.assign_shards(docs.limit(0)).count() == 0
 
 
+def test_large_groups_of_copies_leave_no_shard_empty(spark):
+    texts = [*["a" * 92] * 1000, *["b" * 92] * 300, *[f"{i:092}" for i in range(1716)]]
+    rows = sharding.assign_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).toPandas()
+    sizes = rows.groupby("shard")["size"].sum().sort_values()
+    assert sorted(sizes.index) == list(range(24)) and list(sizes) == [7800] * 22 + [30_000, 100_000]
+    # A single group, and more large groups than shards.
+    assert sharding.assign_shards(spark.createDataFrame([(1, "a"), (2, "a")], "doc_id long, text string")).select("shard").distinct().count() == 1
+    few = sharding.assign_shards(spark.createDataFrame([(i, str(i % 5)) for i in range(50)], "doc_id long, text string"), shards=3)
+    assert few.groupBy("shard").agg(F.sum("size").alias("size")).agg(F.max("size")).first()[0] == 180
+
+
 def test_mixture_meets_targets_and_passes_shortages_on(spark):
     rows = [(i, "t " * 10, "en" if i % 2 else "de", f"s{i % 4}") for i in range(2000)] + [(5000, "t " * 10, "fr", "s1"), (5001, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
