@@ -21,33 +21,54 @@ from mendtable.llm.common import stored
 from mendtable.session import table_path
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a row_key that is stored and unique, since doc_id may repeat or be null."""
+    if "row_key" in docs.columns:
+        return docs
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row_key as doc_id, for operators that report by doc_id."""
+    return docs.withColumn("doc_id", F.col("row_key"))
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``dropped``."""
-    dropped = dropped.select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
+    """``docs`` without the rows whose row_key is a doc_id in ``dropped``."""
+    return docs.join(dropped.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic or poor than good."""
-    labels = spark.read.parquet(table_path(sf_dir, "labels"))
-    scored = quality.fit_grades(quality.rate(docs, labels)).score(docs)
+    docs, labels = _keyed(docs), spark.read.parquet(table_path(sf_dir, "labels"))
+    scored = quality.fit_grades(quality.rate(docs, labels)).score(_by_key(docs))
     return _without(docs, scored.where("top_probability < 0.5"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
-    return _without(docs, jaccard_join.near_duplicates(docs).where("doc_id != component_id"))
+    """Of each group of near duplicates, keep one row: that with the smallest id, or any if all ids are null."""
+    docs = _keyed(docs)
+    found = jaccard_join.near_duplicates(_by_key(docs)).select(F.col("doc_id").alias("row_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    kept = found.join(docs.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first.alias("first"))
+    return docs.join(kept.select("first.row_key"), "row_key", "left_semi")
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which benchmark passages make up 5% or more of the words."""
-    benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    return _without(docs, decontaminate.contamination(docs, benchmark).where("contaminated"))
+    docs, benchmark = _keyed(docs), spark.read.parquet(table_path(sf_dir, "benchmark"))
+    return _without(docs, decontaminate.contamination(_by_key(docs), benchmark).where("contaminated"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or cut sources to the target weights; a document occurs once for each epoch it is in."""
-    return mixture.mix(docs, jobs.source_domain(), jobs.MIX_WEIGHTS).select("doc.*")
+    """Repeat or cut sources to the target weights; a document occurs once for each epoch it is in.
+
+    Documents are drawn by id and text, so those that share an id or have none are drawn one by one, and the
+    draw doesn't depend on how the rows are stored.
+    """
+    drawn = docs.drop("row_key").withColumn("own_id", F.col("doc_id")).withColumn("doc_id", F.xxhash64("doc_id", "text"))
+    mixed = mixture.mix(drawn, jobs.source_domain(), jobs.MIX_WEIGHTS).select("doc.*")
+    return mixed.withColumn("doc_id", F.col("own_id")).drop("own_id")
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
