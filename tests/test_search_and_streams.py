@@ -69,3 +69,10 @@ def test_stream_dedupe_survives_restart(spark, sf001):
     out = spark.read.parquet(f"{base}/out")
     assert out.count() == inter.distinct().count()
     assert out.exceptAll(inter.distinct()).count() == 0
+
+
+def test_encoder_reads_whole_texts(spark):
+    from mendtable.operators.embedding import HashedBagOfWords
+    texts = spark.createDataFrame([("old " * 300 + "new " * 400,), ("old " * 300,)], "text string")
+    long, short = (r.embedding for r in HashedBagOfWords().encode(texts, "text").collect())
+    assert abs(sum(a * b for a, b in zip(long, short, strict=True)) - 0.6) < 1e-5
