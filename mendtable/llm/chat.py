@@ -1,7 +1,7 @@
 """Turn chat records of differing layouts into one training format with a loss mask.
 
-A record is a JSON object.  The set of its nested field paths is hashed into a fingerprint, which selects
-the declared layout that says where roles and texts stand.  The format marks turns with control strings.
+A record is a JSON object.  The set of those nested field paths that layouts use is hashed into a fingerprint,
+which selects the declared layout that says where roles and texts stand.  Other fields don't matter.  The format marks turns with control strings.
 Control strings inside texts are escaped, so no text can open or close a turn, and every chat reads back
 exactly.
 """
@@ -16,13 +16,13 @@ from hashlib import md5, sha256
 import pandas as pd
 from pyspark.sql import DataFrame
 
-#: Layouts: (list of turns, role field, text field), or the fields that hold each role's only turn.
-LAYOUTS: dict[str, tuple[str, str, str] | dict[str, str]] = {
+#: Layouts: (list of turns, role field, text field), or the fields that make up each role's only turn.
+LAYOUTS: dict[str, tuple[str, str, str] | dict[str, list[str]]] = {
     "messages": ("messages", "role", "content"),
     "conversations": ("conversations", "from", "value"),
-    "prompt": {"user": "prompt", "assistant": "response"},
-    "instruction": {"user": "instruction", "assistant": "output"},
-    "system prompt": {"system": "system", "user": "prompt", "assistant": "response"},
+    "prompt": {"user": ["prompt"], "assistant": ["response"]},
+    "instruction": {"user": ["instruction", "input"], "assistant": ["output"]},
+    "system prompt": {"system": ["system"], "user": ["prompt"], "assistant": ["response"]},
 }
 #: Other names of the roles.
 ROLES = {"human": "user", "gpt": "assistant"}
@@ -56,26 +56,57 @@ def fingerprint(paths: set[str]) -> str:
     return md5("\n".join(sorted(paths)).encode()).hexdigest()
 
 
-def _fingerprints() -> dict[str, str]:
-    """The layout of each fingerprint; a list of turns may be empty."""
-    found = {}
-    for name, layout in LAYOUTS.items():
+def _used_paths() -> set[str]:
+    """The field paths that layouts use."""
+    found = {".system"}
+    for layout in LAYOUTS.values():
         if isinstance(layout, dict):
-            found[fingerprint({f".{f}" for f in layout.values()})] = name
+            found |= {f".{f}" for fields in layout.values() for f in fields}
         else:
             turns, role, text = layout
-            found[fingerprint({f".{turns}"})] = name
-            found[fingerprint({f".{turns}", f".{turns}[].{role}", f".{turns}[].{text}"})] = name
+            found |= {f".{turns}", f".{turns}[].{role}", f".{turns}[].{text}"}
     return found
 
 
-def turns_of(record: object, layout: str) -> list[tuple[str, str]]:
-    """(role, text) of each turn; null roles and texts are empty."""
+def layout_of(paths: set[str]) -> str | None:
+    """The layout of records with these field paths: one whose list of turns is there, else the one with most fields there.
+
+    Fields may be absent, but a system text alone is no chat.
+    """
+    best, most = None, (0, 0)
+    for name, layout in LAYOUTS.items():
+        if isinstance(layout, tuple):
+            if f".{layout[0]}" in paths:
+                return name
+            continue
+        there = [role for role, fields in layout.items() for f in fields if f".{f}" in paths]
+        spoken = sum(role != "system" for role in there)
+        if spoken and (spoken, len(there)) > most:
+            best, most = name, (spoken, len(there))
+    return best
+
+
+def _text(value: object) -> str:
+    if isinstance(value, (dict, list)):
+        raise ValueError("a role or text is not a plain value")
+    return str(value or "")
+
+
+def turns_of(record: dict, layout: str) -> list[tuple[str, str]]:
+    """(role, text) of each turn; absent and null roles and texts are empty.
+
+    A system text beside the turns comes first.  Raises ValueError if turns or texts have another form.
+    """
     where = LAYOUTS[layout]
+    system = [("system", _text(record["system"]))] if "system" in record and "system" not in where else []
     if isinstance(where, dict):
-        return [(role, str(record[field] or "")) for role, field in where.items()]
+        return system + [(role, "\n\n".join(filter(None, (_text(record.get(f)) for f in fields)))) for role, fields in where.items()]
     turns, role, text = where
-    return [(ROLES.get(t[role], str(t[role] or "")), str(t[text] or "")) for t in record[turns] or []]
+    found = record[turns] or []
+    if not isinstance(found, list) or not all(isinstance(t, dict) for t in found):
+        raise ValueError("turns are not a list of objects")
+    names = [_text(t.get(role)) for t in found]
+    return system + [(ROLES.get(name, name), _text(t.get(text))) for name, t in zip(names, found, strict=True)]
 
 
 def format_turns(turns: list[tuple[str, str]]) -> tuple[str, list[dict[str, int]]]:
@@ -99,20 +130,26 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 def format_chats(records: DataFrame) -> DataFrame:
     """conv_id, layout, formatted and loss (array of start, end) for each of ``records`` (conv_id, record).
 
-    A record that is null, isn't JSON or has an unknown layout gives nulls.  conv_id may repeat or be null.
+    A record that is null, isn't JSON or has an unknown layout gives nulls, as does one whose texts aren't plain values.  conv_id may repeat or be null.
     Other columns are ignored.
     """
     def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = _fingerprints()
+        used, known = _used_paths(), {}
         for batch in batches:
             rows = []
             for conv_id, text in zip(batch["conv_id"], batch["record"], strict=True):
+                layout, formatted = None, (None, None)
                 try:
                     record = json.loads(text or "null")
+                    paths = field_paths(record) & used
+                    if (key := fingerprint(paths)) not in known:
+                        known[key] = layout_of(paths)
+                    if known[key]:
+                        formatted = format_turns(turns_of(record, known[key]))
+                        layout = known[key]
                 except ValueError:
-                    record = None
-                layout = known.get(fingerprint(field_paths(record)))
-                rows.append((conv_id, layout, *(format_turns(turns_of(record, layout)) if layout else (None, None))))
+                    pass
+                rows.append((conv_id, layout, *formatted))
             yield pd.DataFrame(rows, columns=["conv_id", "layout", "formatted", "loss"])
 
     kind = records.schema["conv_id"].dataType.simpleString()
