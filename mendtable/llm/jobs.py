@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mendtable.llm import chat, decontaminate, jaccard_join, licences, mixture, pivot_search, quality, sharding, token_counts, url_rules
+from mendtable.llm import (chat, decontaminate, exact_copies, filter_audit, jaccard_join, licences, mixture, pivot_search, quality, sharding,
+                           spelling, token_counts, url_rules)
 from mendtable.session import table_path
 
 #: Shares of the training mix: curated sources weigh twice as much as the crawl, English twice as much as each other language.
@@ -79,3 +80,31 @@ def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_chats(records: DataFrame) -> DataFrame:
     """Digests of all chats (conv_id, record) as training reads them after formatting."""
     return chat.chat_digests(chat.format_chats(records))
+
+
+def spelling_groups(docs: DataFrame) -> DataFrame:
+    """The words of at least 7 letters in ``docs`` with the commoner words of which they are variants."""
+    return spelling.spelling_variants(docs)
+
+
+def copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose texts differ at most in the case of A-Z; the latest of each stays."""
+    return exact_copies.exact_copies(_table(spark, data_dir, "documents"), largest=True)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five common filters remove in each language, for every order in which they could run.
+
+    A: short; B: repetitive; C: many capitals; D: markup or currency signs; E: copies of earlier documents.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    filters = {
+        "A": F.size(words) < 200,
+        "B": F.size(F.array_distinct(words)) * 100 < F.size(words) * 50,
+        "C": F.regexp_count(text, F.lit("[A-Z]")) * 100 > F.length(text) * 3,
+        "D": text.rlike("[#$%&*|]"),
+    }
+    marks = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    return filter_audit.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"),
+                                      F.coalesce("lang", F.lit("")), filters, "E", marks)
