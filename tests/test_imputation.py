@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from mendtable.operators.features import fit_boxcox, quartile_edges, size_class
 from mendtable.operators.mice import mice
 from mendtable.operators.models import fit_least_squares
-from mendtable.operators.neighbors import knn_fill
+from mendtable.operators.neighbors import block_neighbours, knn_fill
 from mendtable.operators.sampling import flag_lowest
 from mendtable.functions.rowhash import uniform
 from mendtable.plans.inventory import fill_group_median
@@ -59,6 +59,23 @@ def test_knn_equals_brute_force_with_nulls_and_repeats(spark):
     assert np.allclose(got.reindex(want.index).to_numpy(), want.to_numpy())
 
 
+def test_block_neighbours_rank_by_plain_distances():
+    rng = np.random.default_rng(5)
+    # Large values with small gaps and many ties, in more than one tile.
+    x = 1e6 + rng.integers(0, 4, (900, 4)).astype(float)
+    x[rng.random(x.shape) < 0.1] = np.nan
+    receivers, donors = x[:600], x[600:]
+    found = {}
+    for i, j, dist in block_neighbours(receivers, donors, 4, 4):
+        for a, b, c in zip(i, j, dist):
+            found.setdefault(int(a), []).append((float(c), int(b)))
+    for i, r in enumerate(receivers):
+        both = ~np.isnan(r) & ~np.isnan(donors)
+        s = both.sum(axis=1)
+        d = np.sqrt(4 / np.maximum(s, 1) * np.where(both, (r - donors) ** 2, 0).sum(axis=1))
+        assert found.get(i, []) == sorted((float(d[j]), j) for j in range(len(donors)) if s[j])[:4]
+
+
 def test_knn_fill_within_groups_matches_brute_force(spark):
     rng = np.random.default_rng(11)
     pdf = pd.DataFrame({"id": range(300), "g": rng.choice(["a", "b", "NA"], 300), "a": rng.normal(size=300), "y": rng.normal(size=300)})
@@ -166,8 +183,8 @@ def test_one_dimensional_grouped_nearest_equals_brute_force(spark):
             rows.append((ds, i, float(np.round(rng.normal() * 10, 1)), bool(rng.random() < 0.3)))
     pdf = pd.DataFrame(rows, columns=["dataset", "id", "p", "recv"])
     df = spark.createDataFrame(pdf, "dataset int, id long, p double, recv boolean")
-    got = nearest(df.where("recv"), df.where("not recv"), "id", ["p"], 3, p=1, bands=["p"], groups=["dataset"],
-                  bucket_rows=16).toPandas()
+    got = nearest(df.where("recv"), df.where("not recv"), "id", ["p"], 3, p=1, groups=["dataset"],
+                  block_rows=16).toPandas()
     for (ds, rid), grp in got.groupby(["dataset", "rid"]):
         part = pdf[(pdf.dataset == ds) & ~pdf.recv]
         v = pdf[(pdf.dataset == ds) & (pdf.id == rid)].p.iat[0]
