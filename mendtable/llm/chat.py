@@ -87,9 +87,11 @@ def layout_of(paths: set[str]) -> str | None:
 
 
 def _text(value: object) -> str:
+    """A plain value as text: null is empty, and half a surrogate pair, which no text can hold, becomes U+FFFD."""
     if isinstance(value, (dict, list)):
         raise ValueError("a role or text is not a plain value")
-    return str(value or "")
+    text = "" if value is None else value if isinstance(value, str) else json.dumps(value)
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 def turns_of(record: dict, layout: str) -> list[tuple[str, str]]:
@@ -130,7 +132,7 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 def format_chats(records: DataFrame) -> DataFrame:
     """conv_id, layout, formatted and loss (array of start, end) for each of ``records`` (conv_id, record).
 
-    A record that is null, isn't JSON or has an unknown layout gives nulls, as does one whose texts aren't plain values.  conv_id may repeat or be null.
+    A record that is null, isn't JSON, nests too deeply or has an unknown layout gives nulls, as does one whose texts aren't plain values.  conv_id may repeat or be null.
     Other columns are ignored.
     """
     def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -147,7 +149,7 @@ def format_chats(records: DataFrame) -> DataFrame:
                     if known[key]:
                         formatted = format_turns(turns_of(record, known[key]))
                         layout = known[key]
-                except ValueError:
+                except (ValueError, RecursionError):
                     pass
                 rows.append((conv_id, layout, *formatted))
             yield pd.DataFrame(rows, columns=["conv_id", "layout", "formatted", "loss"])

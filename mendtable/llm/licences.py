@@ -7,7 +7,7 @@ ordered rules.  All steps are DataFrame operations.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Identifiers and the sentences that they stand for.
@@ -31,6 +31,13 @@ SENTENCES = [
     ("cc-by-sa-4-name", "Licensed under CC BY-SA 4.0."),
     ("cc-by-nc-4-name", "Licensed under CC BY-NC 4.0."),
     ("cc0-name", "Released under CC0 1.0."),
+    ("gpl-2-grant", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("lgpl-grant", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("agpl-grant", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("mpl-2-name", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("isc-grant", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("unlicense-name", "This is free and unencumbered software released into the public domain."),
+    ("bsl-name", "Distributed under the Boost Software License, Version 1.0."),
 ]
 
 #: Licences by their identifier sequences.  The first rule that fits a run of sentences takes it.
@@ -47,7 +54,18 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc-by-sa-4-name"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4-name"]),
     ("CC0-1.0", ["cc0-name"]),
+    ("GPL-2.0-or-later", ["gpl-2-grant"]),
+    ("LGPL-2.1-or-later", ["lgpl-grant"]),
+    ("AGPL-3.0-or-later", ["agpl-grant"]),
+    ("MPL-2.0", ["mpl-2-name"]),
+    ("ISC", ["isc-grant"]),
+    ("Unlicense", ["unlicense-name"]),
+    ("BSL-1.0", ["bsl-name"]),
 ]
+# Source files often name their licence by a tag alone.
+_NAMES = sorted({name for name, _ in RULES})
+SENTENCES += [(f"tag-{name}", f"SPDX-License-Identifier: {name}") for name in _NAMES]
+RULES += [(name, [f"tag-{name}"]) for name in _NAMES]
 
 
 def normalised(sentence: Column) -> Column:
@@ -78,18 +96,14 @@ def find_licences(docs: DataFrame, known: list[tuple[str, str]] = SENTENCES, rul
 
     ``unmatched`` lists sentence identifiers that no rule took, which points to an incomplete or altered
     licence.  A known sentence counts on lines of its own whatever stands around them, and when it is
-    wrapped.  Texts without known sentences, null ones too, have empty lists.  Rows that repeat a doc_id
-    are joined one after the other.  Other columns are ignored.
+    wrapped.  Texts without known sentences, null ones too, have empty lists.  doc_id may repeat or be null.
+    Other columns are ignored.
     """
-    spark: SparkSession = docs.sparkSession
-    table = spark.createDataFrame(known, "id string, sentence string").select("id", normalised(F.col("sentence")).alias("s")).distinct()
-    pattern = any_of([row.s for row in table.select("s").distinct().collect()])
-    parts = docs.select("doc_id", F.explode(F.regexp_extract_all(marked(F.col("text")), F.lit(pattern), F.lit(0))).alias("raw"))
-    # These numbers rise within each text and keep the sentences of a row together.
-    placed = parts.select("doc_id", F.monotonically_increasing_id().alias("at"), F.translate("raw", "\n", " ").alias("s"))
-    found = placed.join(F.broadcast(table), "s").select("doc_id", F.struct("at", "id").alias("hit"))
-    rows = docs.select("doc_id", F.lit(None).cast("struct<at:bigint,id:string>").alias("hit")).unionByName(found)
-    rows = rows.groupBy("doc_id").agg(F.transform(F.array_sort(F.collect_list("hit")), lambda h: h["id"]).alias("sentence_ids"))
+    table = docs.sparkSession.createDataFrame(known, "id string, sentence string").select("id", normalised(F.col("sentence")).alias("s"))
+    ids = {row.s: row.id for row in table.collect()}
+    names = F.create_map(*[F.lit(x) for pair in ids.items() for x in pair])
+    hits = F.regexp_extract_all(marked(F.coalesce("text", F.lit(""))), F.lit(any_of(list(ids))), F.lit(0))
+    rows = docs.select("doc_id", F.transform(hits, lambda s: F.element_at(names, F.translate(s, "\n", " "))).alias("sentence_ids"))
 
     left, taken = F.concat(F.lit(" "), F.array_join("sentence_ids", "  "), F.lit(" ")), []
     for n, (_, ids) in enumerate(rules):

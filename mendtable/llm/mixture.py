@@ -3,7 +3,8 @@
 Domains, their languages and their sources form a tree.  The budget goes down the tree by weight.  A node
 with too few tokens for its share takes all it can give, and its shortage goes to its siblings.  A node's
 supply is that of its whole subtree, so a shortage leaves a parent only when all its children are used up.
-Each source then gives whole seeded epochs, and from the last one a prefix of its shuffled documents.
+Each source then gives whole seeded epochs, and from the last one a prefix of its shuffled documents.  The
+document at its end is in if that lands nearer the target, so a source misses it by half a document at most.
 """
 
 from __future__ import annotations
@@ -42,7 +43,8 @@ def plan_mixture(rows: DataFrame, weights: Mapping[str, Mapping[str, float]], bu
     """(domain, lang, source, tokens, target, epochs, rest): what each source gives.
 
     ``rows`` holds domain, lang, source and n_tokens.  ``epochs`` is the number of whole passes and ``rest``
-    the tokens to take from the next.  Without a budget, the mix is as large as the corpus.
+    the tokens to take from the next.  Without a budget, the mix is as large as the corpus.  No source gives
+    more than ``max_epochs`` passes.  Those with that many ``epochs`` have reached the limit, and their siblings make up for it.
     """
     leaves = rows.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("n_docs"))
     for level in LEVELS:
@@ -71,9 +73,10 @@ def _shuffle_place(seed: int) -> Column:
 
 
 def _last_places(rows: DataFrame, plan: DataFrame, seed: int, rows_per_task: int = 50_000) -> DataFrame:
-    """Add ``last`` to the plan: the place up to which the last epoch's prefix fits into ``rest`` (-1: none).
+    """Add ``last`` to the plan: the place of the last document in the last epoch's prefix (-1: none).
 
-    Token sums per bucket of places show in which bucket a source's prefix ends.  Only that one is sorted.
+    The prefix ends where its tokens are nearest to ``rest``.  Token sums per bucket of places show in which
+    bucket that is.  Only this one is sorted.
     """
     buckets = F.floor(F.col("n_docs") / rows_per_task) + 1
     placed = (rows.join(small(plan.select(*LEVELS, "n_docs", "epochs", "rest")), LEVELS).withColumn("place", _shuffle_place(seed))
@@ -82,9 +85,10 @@ def _last_places(rows: DataFrame, plan: DataFrame, seed: int, rows_per_task: int
     sums = sums.withColumn("upto", F.sum("sum").over(Window.partitionBy(*LEVELS).orderBy("bucket")))
     whole = sums.where("upto <= rest").groupBy(*LEVELS).agg(F.max("end").alias("last"))
     cut = sums.where("upto > rest and upto - sum <= rest").groupBy(*LEVELS).agg(F.min_by(F.struct("bucket", (F.col("upto") - F.col("sum")).alias("before")), "bucket").alias("c"))
-    run = Window.partitionBy(*LEVELS).orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
+    run = Window.partitionBy(*LEVELS).orderBy("place")
+    upto, before = (F.coalesce(F.sum("n_tokens").over(run.rangeBetween(Window.unboundedPreceding, end)), F.lit(0)) for end in (0, -1))
     part = (placed.join(small(cut.select(*LEVELS, "c.*")), [*LEVELS, "bucket"])
-            .withColumn("upto", F.col("before") + F.sum("n_tokens").over(run)).where("upto <= rest")
+            .withColumn("middle", F.col("before") + (upto + before) / 2).where("middle <= rest")
             .groupBy(*LEVELS).agg(F.max("place").alias("last")))
     last = whole.union(part).groupBy(*LEVELS).agg(F.max("last").alias("last"))
     return plan.join(last, LEVELS, "left").fillna(-1, ["last"])
@@ -95,7 +99,8 @@ def mix(docs: DataFrame, domain: Column, weights: Mapping[str, Mapping[str, floa
     """The mixed corpus, one row per copy: doc (the whole input row), domain, lang, source, epoch.
 
     ``domain`` gives a row's domain.  ``weights`` maps "domain", "lang" and "source" to the weights of
-    named nodes among their siblings (others weigh 1; 0 leaves a node out).  Tokens are runs of characters
+    named nodes among their siblings (others weigh 1; 0 leaves a node out).  A source is repeated up to
+    ``max_epochs`` times; what it then lacks comes from its siblings, then from further branches.  Tokens are runs of characters
     other than white space.  A text without tokens costs nothing and goes with its place in the shuffle.
     Null domains, languages and sources count as "unknown".  Rows that repeat a doc_id stay together.
     """

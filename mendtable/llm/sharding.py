@@ -1,8 +1,8 @@
 """Cut a corpus into shards of nearly equal bytes, keeping equal texts together.
 
 Texts are ordered by hash, so that equal texts stand together as one atomic group.  The smallest shard
-capacity with which greedy filling needs no more than the wanted shards is found by binary search, and the
-order is cut there.  Groups larger than an even share get shards of their own first, so that their size
+capacity with which greedy filling needs no more than the wanted shards is found by binary search.  Within
+it, the order is cut so that the smallest shard is as large as possible.  Groups larger than an even share get shards of their own first, so that their size
 doesn't set the capacity of the others.  The search works on a histogram of the order.  Only the cells where a cut may fall
 are split further, down to single groups, so the driver never holds the group sizes of the whole corpus.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -45,6 +46,31 @@ def smallest_capacity(sizes: list[int], shards: int) -> int:
     return low
 
 
+def even_cuts(sizes: list[int], capacity: int, shards: int) -> list[int]:
+    """Indexes where shards start when none exceeds ``capacity`` and the smallest is as large as possible."""
+    ends = np.concatenate(([0], np.cumsum(np.array(sizes, np.int64))))
+
+    def reached(least: int) -> list[np.ndarray]:
+        """For each number of shards, the places where they can end if each holds at least ``least``."""
+        found = [ends == 0]
+        first, last = np.searchsorted(ends, ends - capacity), np.searchsorted(ends, ends - least, side="right")
+        for _ in range(shards):
+            before = np.concatenate(([0], np.cumsum(found[-1])))
+            found.append(before[np.maximum(last, first)] > before[first])
+        return found
+
+    low, high = 0, int(ends[-1]) // shards
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if reached(middle)[-1][-1] else (low, middle - 1)
+    ways, at, cuts = reached(low), len(sizes), []
+    for n in range(shards - 1, 0, -1):
+        fits = np.flatnonzero(ways[n] & (ends >= ends[at] - capacity) & (ends <= ends[at] - low))
+        at = int(fits[np.argmin(np.abs(ends[fits] - ends[at] * n // (n + 1)))])
+        cuts.append(at)
+    return sorted({c for c in cuts if 0 < c < len(sizes)})
+
+
 def _cells(groups: DataFrame, bits: int) -> Column:
     return F.shiftrightunsigned("group", 64 - bits)
 
@@ -87,7 +113,7 @@ def cut_points(groups: DataFrame, shards: int) -> tuple[list[int], int]:
         cells = sorted([c for i, c in enumerate(cells) if i not in set(split)] + histogram(inside, bits))
     sizes = [c[1] for c in cells]
     capacity = smallest_capacity(sizes, shards)
-    return [cells[i][0] for i in greedy_cuts(sizes, capacity)], capacity
+    return [cells[i][0] for i in even_cuts(sizes, capacity, shards)] if cells else [], capacity
 
 
 def oversized(groups: DataFrame, shards: int) -> list[int]:

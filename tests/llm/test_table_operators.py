@@ -1,3 +1,5 @@
+from itertools import combinations_with_replacement, pairwise
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -43,6 +45,16 @@ def test_shards_are_as_even_as_possible(spark):
     assert sharding.assign_shards(docs.limit(0)).count() == 0
 
 
+def test_smallest_shard_is_as_large_as_it_can_be():
+    rng = np.random.default_rng(2)
+    for _ in range(30):
+        sizes, shards = rng.integers(1, 30, rng.integers(4, 11)).tolist(), int(rng.integers(2, 5))
+        capacity = sharding.smallest_capacity(sizes, shards)
+        sums = [[sum(sizes[a:b]) for a, b in pairwise([0, *cuts, len(sizes)])] for cuts in combinations_with_replacement(range(len(sizes) + 1), shards - 1)]
+        found = [sum(sizes[a:b]) for a, b in pairwise([0, *sharding.even_cuts(sizes, capacity, shards), len(sizes)])]
+        assert max(found) <= capacity and min(found) == max(min(s) for s in sums if max(s) <= capacity)
+
+
 def test_large_groups_of_copies_leave_no_shard_empty(spark):
     texts = [*["a" * 92] * 1000, *["b" * 92] * 300, *[f"{i:092}" for i in range(1716)]]
     rows = sharding.assign_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).toPandas()
@@ -69,6 +81,29 @@ def test_mixture_meets_targets_and_passes_shortages_on(spark):
     assert mixture.mix(docs.limit(0), domain, {}).count() == 0
 
 
+def test_mixture_matches_a_plain_plan(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, "t " * int(rng.choice([1, 20, 400])), "en", f"s{int(rng.integers(4)) if i > 3 else i}") for i in range(120)] + [(200, "t " * 9000, "en", "s1")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    weights = {"s0": 5.0, "s2": 0.5}
+    budget = {f"s{i}": 0.0 for i in range(4)}
+    size = {s: sum(len(t.split()) for _, t, _, x in rows if x == s) for s in budget}
+    left, open_ = 20_000.0, set(budget)
+    while open_ and left > 1e-6:  # hand out by weight until all is placed or every source is full
+        total, given = sum(weights.get(s, 1) for s in open_), left
+        for s in sorted(open_):
+            part = min(given * weights.get(s, 1) / total, 2 * size[s] - budget[s])
+            budget[s], left = budget[s] + part, left - part
+        open_ = {s for s in open_ if budget[s] < 2 * size[s] - 1e-6}
+    found = mixture.mix(docs, F.lit("a"), {"source": weights}, budget=20_000, max_epochs=2).select("doc.doc_id", "source", "epoch", F.size(F.split(F.trim("doc.text"), " ")).alias("n")).toPandas()
+    for s, target in budget.items():
+        own = found[found["source"] == s]
+        # The last epoch ends at the document boundary nearest to the target.
+        assert abs(own["n"].sum() - target) <= max(len(t.split()) for _, t, _, x in rows if x == s) / 2 + 1
+        assert not own.duplicated(["doc_id", "epoch"]).any() and own["epoch"].max() <= 2
+        assert (own[own["epoch"] == 1]["doc_id"].nunique() == sum(x == s for *_, x in rows)) or own["epoch"].max() == 1
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3), (201, 200)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
