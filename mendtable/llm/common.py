@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +18,39 @@ def ascii_lower(text: str | Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+#: The folder of the innermost :func:`scratch`.
+_SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
+
+
+def delete_table(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has written to the shared folder."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`stored` writes inside this block when it ends.
+
+    Results that rest on them must be written before.
+    """
+    folder = run_dir(spark, "scratch")
+    token = _SCRATCH.set(folder)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(token)
+        delete_table(spark, folder)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
     Later steps then neither recompute it nor depend on the executors that made it.
     """
     path = run_dir(df.sparkSession, name)
+    if (folder := _SCRATCH.get()) is not None:
+        path = f"{folder}/{name}-{path.rsplit('/', 1)[-1]}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
