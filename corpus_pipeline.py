@@ -17,47 +17,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mendtable.llm import decontaminate, jaccard_join, jobs, mixture, quality, sharding
-from mendtable.llm.common import stored
-from mendtable.session import table_path
+from mendtable.llm.common import delete_table, scratch, stored
+from mendtable.session import run_dir, table_path
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a row_key that is stored and unique, since doc_id may repeat or be null."""
-    if "row_key" in docs.columns:
-        return docs
-    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+#: Marks the column of keys in a table's schema, which Parquet files keep.
+KEY = {"unique_row_key": True}
 
 
-def _by_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with the row_key as doc_id, for operators that report by doc_id."""
-    return docs.withColumn("doc_id", F.col("row_key"))
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a stored column of unique keys, since doc_id may repeat or be null, and its name."""
+    for field in docs.schema:
+        if field.metadata == KEY:
+            return docs, field.name
+    name = "row_key"
+    while name in docs.columns:
+        name += "_"
+    return stored(docs.withColumn(name, F.monotonically_increasing_id().alias(name, metadata=KEY)), "keyed"), name
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose row_key is a doc_id in ``dropped``."""
-    return docs.join(dropped.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti")
+def _without(docs: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose key is a doc_id in ``dropped``."""
+    return docs.join(dropped.select(F.col("doc_id").alias(key)), key, "left_anti").select(docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are more likely toxic or poor than good."""
-    docs, labels = _keyed(docs), spark.read.parquet(table_path(sf_dir, "labels"))
-    scored = quality.fit_grades(quality.rate(docs, labels)).score(_by_key(docs))
-    return _without(docs, scored.where("top_probability < 0.5"))
+    """Drop documents that are more likely toxic or poor than good.  Without labels, all stay."""
+    (docs, key), labels = _keyed(docs), spark.read.parquet(table_path(sf_dir, "labels"))
+    scored = quality.fit_grades(quality.rate(docs, labels)).score(docs.withColumn("doc_id", F.col(key)))
+    return _without(docs, key, scored.where("top_probability < 0.5"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep one row: that with the smallest id, or any if all ids are null."""
-    docs = _keyed(docs)
-    found = jaccard_join.near_duplicates(_by_key(docs)).select(F.col("doc_id").alias("row_key"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
-    kept = found.join(docs.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first.alias("first"))
-    return docs.join(kept.select("first.row_key"), "row_key", "left_semi")
+    docs, key = _keyed(docs)
+    found = jaccard_join.near_duplicates(docs.withColumn("doc_id", F.col(key))).select(F.col("doc_id").alias(key), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(key).alias("key")))
+    kept = found.join(docs.select(key, "doc_id"), key).groupBy("component_id").agg(first.alias("first"))
+    return docs.join(kept.select(F.col("first.key").alias(key)), key, "left_semi").select(docs.columns)
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which benchmark passages make up 5% or more of the words."""
-    docs, benchmark = _keyed(docs), spark.read.parquet(table_path(sf_dir, "benchmark"))
-    return _without(docs, decontaminate.contamination(_by_key(docs), benchmark).where("contaminated"))
+    (docs, key), benchmark = _keyed(docs), spark.read.parquet(table_path(sf_dir, "benchmark"))
+    return _without(docs, key, decontaminate.contamination(docs.withColumn("doc_id", F.col(key)), benchmark).where("contaminated"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,9 +69,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Documents are drawn by id and text, so those that share an id or have none are drawn one by one, and the
     draw doesn't depend on how the rows are stored.
     """
-    drawn = docs.drop("row_key").withColumn("own_id", F.col("doc_id")).withColumn("doc_id", F.xxhash64("doc_id", "text"))
-    mixed = mixture.mix(drawn, jobs.source_domain(), jobs.MIX_WEIGHTS).select("doc.*")
-    return mixed.withColumn("doc_id", F.col("own_id")).drop("own_id")
+    docs = docs.drop(*[field.name for field in docs.schema if field.metadata == KEY])
+    drawn = docs.select(F.struct("*").alias("row"), "text", "lang", "source", F.xxhash64("doc_id", "text").alias("doc_id"))
+    return mixture.mix(drawn, jobs.source_domain(), jobs.MIX_WEIGHTS).select("doc.row.*")
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,8 +89,16 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``."""
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    """Apply all stages to the documents in ``sf_dir``.
+
+    The result is a stored table.  What the stages wrote on the way is deleted as soon as the next has read it.
+    """
+    docs, last = spark.read.parquet(table_path(sf_dir, "documents")), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "_"))
+        path = run_dir(spark, name.replace(" ", "_"))
+        with scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        if last:
+            delete_table(spark, last)
+        docs, last = spark.read.parquet(path), path
     return docs
