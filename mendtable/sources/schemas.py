@@ -56,8 +56,10 @@ QUAKES = _schema(
 
 EMBEDDINGS = _schema("vec_id bigint, embedding array<float>, label int")
 
+TEXT_ENCODERS = _schema("encoder_id bigint, model string, tokenizer string")
+
 BY_NAME = {
     "flights": FLIGHTS, "aircraft_inventory": INVENTORY, "catalog": CATALOG,
     "interactions": INTERACTIONS, "taxi_trips": TAXI_TRIPS, "crop_samples": CROP_SAMPLES,
-    "passengers": PASSENGERS, "quakes": QUAKES, "embeddings": EMBEDDINGS,
+    "passengers": PASSENGERS, "quakes": QUAKES, "embeddings": EMBEDDINGS, "text_encoders": TEXT_ENCODERS,
 }
