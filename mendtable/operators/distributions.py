@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mendtable.operators.profile import to_long
+from mendtable.operators.quantiles import exact_quantiles
 
 
 def _bins_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
@@ -124,8 +125,8 @@ def auto_width_histogram(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier counts over finite non-null values.
 
-    Pass 1 finds the quartiles per column (one aggregate); pass 2 finds the whiskers and
-    counts outside them (one aggregate with the fences as literals).
+    After the quartiles, one aggregate with the fences as literals finds the whiskers and
+    counts outside them.
     """
     def finite(c):
         x = F.col(c).cast("double")
@@ -133,12 +134,12 @@ def box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     aggs = []
     for c in columns:
-        aggs += [F.count(F.lit(1)).alias(f"{c}__rows"), F.count(finite(c)).alias(f"{c}__n"),
-                 F.percentile(finite(c), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}__q")]
+        aggs += [F.count(F.lit(1)).alias(f"{c}__rows"), F.count(finite(c)).alias(f"{c}__n")]
     first = df.agg(*aggs).first()
+    quartiles = exact_quantiles(df, {c: finite(c) for c in columns}, [0.25, 0.5, 0.75])
     aggs2, meta = [], {}
     for c in columns:
-        q = first[f"{c}__q"]
+        q = quartiles[c]
         if q is None:
             meta[c] = None
             continue

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mendtable.operators.quantiles import exact_quantiles
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -31,13 +33,17 @@ def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (),
              quantile_names: Sequence[str] = ("p25", "p50", "p75")) -> DataFrame:
     """count, mean, sample std, min, exact interpolated quantiles and max per column.
 
-    One aggregate with map-side partial buffers; the exact ``percentile`` keeps a
-    value -> count map per group and column, so its memory grows with distinct values.
+    Whole columns get their quantiles by distributed selection.  With ``by``, the exact ``percentile`` keeps
+    a value -> count map per group and column, so its memory grows with a group's distinct values.
     """
     aggs = []
+    whole = {} if by else exact_quantiles(df, {c: F.col(c) for c in columns}, quantiles)
     for c in columns:
         x = F.col(c).cast("double")
-        q = F.percentile(x, F.array(*[F.lit(v) for v in quantiles]))
+        if by:
+            q = F.percentile(x, F.array(*[F.lit(v) for v in quantiles]))
+        else:
+            q = F.array(*map(F.lit, whole[c])) if whole[c] else F.lit(None).cast("array<double>")
         aggs += [F.count(x).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"),
                  F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"),
                  F.max(x).alias(f"{c}__max"), q.alias(f"{c}__q")]

@@ -53,7 +53,7 @@ def quake_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("unique"), F.sum("freq").alias("count"),
                     F.min_by(F.struct("value", "freq"), F.struct(-F.col("freq"), F.col("value"))).alias("top")))
         text_counts.append(top.select(F.lit(c).alias("column"), F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
-                                      "unique", F.col("top.value").alias("top"), F.col("top.freq").alias("freq")))
+                                      F.nullif("unique", F.lit(0)).alias("unique"), F.col("top.value").alias("top"), F.col("top.freq").alias("freq")))
     text = text_counts[0]
     for t in text_counts[1:]:
         text = text.unionByName(t)
