@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mendtable.operators.quantiles import exact_quantiles
+from mendtable.operators.quantiles import counted_values, exact_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -69,9 +69,11 @@ def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 
 
 def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact distinct non-null values per column, (column, distinct)."""
-    wide = df.agg(*[F.count_distinct(F.col(c)).alias(f"{c}__distinct") for c in columns])
-    return to_long(wide, [], columns, ["distinct"])
+    """Exact distinct non-null values per column, (column, distinct), from one exchange for all columns."""
+    exact = all(isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType, T.IntegerType, T.ShortType, T.ByteType)) for c in columns)
+    counts = counted_values(df, [F.col(c) for c in columns], "double" if exact else "string").groupBy("i").agg(F.count("*").alias("distinct"))
+    names = df.sparkSession.createDataFrame(list(enumerate(columns)), "i int, column string")
+    return names.join(counts, "i", "left").select("column", F.coalesce("distinct", F.lit(0)).alias("distinct"))
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], value_type: str = "double") -> DataFrame:

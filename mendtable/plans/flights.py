@@ -47,9 +47,7 @@ def flight_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics, missing fraction, distinct count and a continuous/categorical label."""
     df = flights(spark, data_dir)
     cols = numeric_features(df)
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    aggs += [F.count_distinct(F.col(c)).alias(f"{c}__unique") for c in cols]
-    extra = profile.to_long(df.agg(*aggs), ["__rows"], cols, ["unique"])
+    extra = profile.distinct_counts(df, cols).select("column", F.lit(df.count()).alias("__rows"), F.col("distinct").alias("unique"))
     desc = profile.describe(df, cols)
     return (desc.join(extra, "column")
             .select("column", "count", "mean", "std", "min", "p25", "p50", "p75", "max",

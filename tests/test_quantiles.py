@@ -43,3 +43,10 @@ def test_quake_summary_matches_pandas(spark, sf001):
         else:
             v = v.astype("datetime64[us]").astype("int64") / 1e6 if v.dtype.kind == "M" else v.astype(float)
             assert (r["mean"], r["std"], r["min"], r.p25, r.p50, r.p75, r["max"]) == pytest.approx((v.mean(), v.std(), v.min(), *v.quantile([0.25, 0.5, 0.75]), v.max()))
+
+
+def test_flight_profile_matches_pandas(spark, sf001):
+    table = flights.flights(spark, sf001).toPandas()
+    for r in flights.flight_profile(spark, sf001).collect():
+        v = table[r.column].dropna().astype(float)
+        assert (r["count"], r.unique_val, r.p50, r.missing_fraction) == pytest.approx((len(v), v.nunique(), v.median(), 1 - len(v) / len(table)))
