@@ -12,6 +12,7 @@ from mendtable.operators import profile
 from mendtable.operators.missingness import missingness_drivers
 from mendtable.plans import inventory
 from mendtable.session import run_dir
+from mendtable.sources import schemas, versioned
 from mendtable.sources.tables import read_table, write_csv, write_parquet
 
 ID = "record_id"
@@ -384,7 +385,7 @@ def merge_fill(table: DataFrame, updates: DataFrame, column: str = TARGET, key:
     """
     upd = updates.groupBy(key).agg(F.first("value", ignorenulls=True).alias("__v"))
     cols = [c for c in table.columns if c != "imputed"]
-    before = F.col("imputed") if "imputed" in table.columns else F.lit(False)
+    before = F.coalesce("imputed", F.lit(False)) if "imputed" in table.columns else F.lit(False)
     joined = table.join(upd, key, "left")
     filled = F.col(column).isNull() & F.col("__v").isNotNull()
     return joined.select(*[F.when(filled, F.col("__v")).otherwise(F.col(c)).alias(c) if c == column else F.col(c)
@@ -392,14 +393,14 @@ def merge_fill(table: DataFrame, updates: DataFrame, column: str = TARGET, key:
 
 
 def write_back_imputed_from(spark: SparkSession, table_dir: str, updates: DataFrame) -> DataFrame:
-    """Merge updates into a stored flights table as a new committed snapshot.
+    """Merge updates into a stored flights table, kept by record id.
 
-    The merged table is written as a complete new snapshot and becomes visible only when
-    its write has committed, so a failure half-way leaves the stored table unchanged.
+    Only the buckets of flights that the updates name are written anew.  They become visible
+    together, so a failure half-way leaves the stored table unchanged.
     """
-    from mendtable.sources import versioned
-    versioned.upsert(spark, table_dir, updates, merge_fill)
-    return versioned.read(spark, table_dir)
+    versioned.upsert(spark, table_dir, updates, merge_fill, ID)
+    merged = versioned.read(spark, table_dir)
+    return merged.withColumn("imputed", F.coalesce("imputed", F.lit(False)))
 
 
 # ---------------------------------------------------------------- the same results as SQL (DuckDB dialect)
@@ -414,7 +415,7 @@ FROM (SELECT CASE WHEN Distance IS NULL OR AirTime IS NULL THEN NULL
                   ELSE Distance / AirTime * 60 END AS speed FROM flights)
 """
 
-FLIGHT_COLUMNS = [f.name for f in __import__("mendtable.sources.schemas", fromlist=["FLIGHTS"]).FLIGHTS.fields]
+FLIGHT_COLUMNS = schemas.FLIGHTS.fieldNames()
 
 FLIGHT_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS \"column\", {i + 1} AS position, count_if({c} IS NULL)::BIGINT AS null_count, "

@@ -20,6 +20,7 @@ from mendtable.operators import models
 from mendtable.operators import profile
 from mendtable.operators.sampling import flag_lowest
 from mendtable.session import run_dir
+from mendtable.sources import schemas
 from mendtable.sources.tables import read_table, write_parquet
 
 SEATS, CAPACITY = "NUMBER_OF_SEATS", "CAPACITY_IN_POUNDS"
@@ -444,7 +445,7 @@ def inventory_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the same results as SQL (DuckDB dialect)
 
-INVENTORY_COLUMNS = [f.name for f in __import__("mendtable.sources.schemas", fromlist=["INVENTORY"]).INVENTORY.fields]
+INVENTORY_COLUMNS = schemas.INVENTORY.fieldNames()
 
 
 def _select_with(replacements: dict[str, str]) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from mendtable.operators import impute, models, profile
 from mendtable.operators.mice import mice
 from mendtable.operators.neighbors import knn_fill, nearest
+from mendtable.sources import schemas
 from mendtable.sources.tables import read_table
 
 ID = "passenger_id"
@@ -163,7 +164,7 @@ def age_imputed_distributions(spark: SparkSession, data_dir: str, width: float =
 
 # ---------------------------------------------------------------- the same results as SQL (DuckDB dialect)
 
-PASSENGER_COLUMNS = [f.name for f in __import__("mendtable.sources.schemas", fromlist=["PASSENGERS"]).PASSENGERS.fields]
+PASSENGER_COLUMNS = schemas.PASSENGERS.fieldNames()
 
 PASSENGER_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS \"column\", {i + 1} AS position, count({c})::BIGINT AS non_null, "

@@ -110,5 +110,5 @@ def quake_latest_revision(spark: SparkSession, data_dir: str, table_dir: str | N
     """Upsert the feed into a stored catalogue keyed by quake id and return the catalogue."""
     table = table_dir or run_dir(spark, "quake_catalogue")
     versioned.upsert(spark, table, quakes(spark, data_dir),
-                     lambda cur, new: merge_latest(cur, new))
+                     merge_latest, "quake_id")
     return versioned.read(spark, table)

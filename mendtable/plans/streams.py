@@ -41,6 +41,6 @@ def quakes_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "streaming_user_history")
     source, glob = landing(spark, data_dir, "interactions")
-    jobs.user_history_stream(spark, source, read_table(spark, data_dir, "catalog"), f"{out}/state",
-                             f"{out}/users", f"{out}/checkpoint", glob=glob)
+    jobs.user_history_stream(spark, source, read_table(spark, data_dir, "catalog"), f"{out}/users",
+                             f"{out}/checkpoint", glob=glob)
     return versioned.read(spark, f"{out}/users")

@@ -48,10 +48,10 @@ def test_versioned_upsert_is_idempotent(spark):
     table = run_dir(spark, "test_upsert")
     rows = spark.createDataFrame([("q1", 1, "2024-01-01"), ("q1", 2, "2024-01-03"), ("q2", 5, "2024-01-02")],
                                  "quake_id string, magnitude int, updated string")
-    versioned.upsert(spark, table, rows, lambda c, n: merge_latest(c, n))
+    versioned.upsert(spark, table, rows, merge_latest, "quake_id")
     older = spark.createDataFrame([("q1", 9, "2024-01-02")], "quake_id string, magnitude int, updated string")
-    versioned.upsert(spark, table, older, lambda c, n: merge_latest(c, n))
-    versioned.upsert(spark, table, rows, lambda c, n: merge_latest(c, n))
+    versioned.upsert(spark, table, older, merge_latest, "quake_id")
+    versioned.upsert(spark, table, rows, merge_latest, "quake_id")
     got = {r.quake_id: r.magnitude for r in versioned.read(spark, table).collect()}
     assert got == {"q1": 2, "q2": 5}
 
