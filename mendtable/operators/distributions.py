@@ -192,33 +192,32 @@ def joint_histogram(df: DataFrame, x: str, y: str, bins: int = 50,
                     "rows"))
 
 
+#: Beyond this many bandwidths, exp(-d^2 / 2) is zero as a double.
+KERNEL_REACH = 38.7
+
+
 def kernel_density(df: DataFrame, group: str, value: str, points: int = 100) -> DataFrame:
-    """Gaussian kernel density per group on a 100-point grid, bandwidth std * n^(-1/5).
+    """Gaussian kernel density per group on a grid of ``points``, bandwidth std * n^(-1/5).
 
-    Group statistics come from one aggregate; the grid is a fixed-size array per group,
-    so each value row is expanded by ``points`` and summed back by (group, point).
-    A hot group spreads over all tasks because the sum is a partial aggregate.
+    Equal values are counted first.  Each distinct value then meets only the grid points near enough for its
+    kernel not to be zero, and the sums are partial aggregates, so a hot group spreads over all tasks.
     """
     x = F.col(value).cast("double")
-    base = df.where(F.col(group).isNotNull() & x.isNotNull()).select(F.col(group).alias("g"), x.alias("x"))
-    stats = (base.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("x").alias("sd"),
-                                   F.min("x").alias("lo"), F.max("x").alias("hi"))
+    counted = (df.where(F.col(group).isNotNull() & x.isNotNull())
+               .groupBy(F.col(group).alias("g"), x.alias("x")).agg(F.count(F.lit(1)).alias("c")))
+    seen = df.where(F.col(group).isNotNull()).groupBy(F.col(group).alias("g"))
+    grids = (seen.agg(F.count(x).alias("n"), F.stddev_samp(x).alias("sd"), F.min(x).alias("lo"), F.max(x).alias("hi"))
              .withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-             .where((F.col("n") >= 2) & (F.col("h") > 0)))
-    grid = stats.select("g", "n", "h", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(points - 1)),
-        lambda i: F.col("lo") - 2 * F.col("h")
-        + i * ((F.col("hi") - F.col("lo") + 4 * F.col("h")) / F.lit(points - 1)))).alias("point", "grid"))
-    joined = base.join(stats.select("g", "h", "lo", "hi"), "g")
-    # Each value contributes to every grid point of its group: expand by the fixed grid size.
-    contrib = joined.select("g", "x", "h", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(points - 1)),
-        lambda i: F.col("lo") - 2 * F.col("h")
-        + i * ((F.col("hi") - F.col("lo") + 4 * F.col("h")) / F.lit(points - 1)))).alias("point", "grid"))
-    sums = contrib.groupBy("g", "point").agg(
-        F.sum(F.exp(-F.pow(F.col("grid") - F.col("x"), 2) / (2 * F.col("h") * F.col("h")))).alias("k"))
-    return (grid.join(sums, ["g", "point"])
-            .select(F.col("g").alias(group), F.col("point").cast("int").alias("point"),
-                    F.col("grid").alias(value),
-                    (F.col("k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"),
-                    F.col("n")))
+             .where((F.col("n") >= 2) & (F.col("h") > 0))
+             .select("g", "n", "h", (F.col("lo") - 2 * F.col("h")).alias("start"),
+                     ((F.col("hi") - F.col("lo") + 4 * F.col("h")) / F.lit(points - 1)).alias("step")))
+    at = F.col("start") + F.col("point") * F.col("step")
+    place, reach = (F.col("x") - F.col("start")) / F.col("step"), KERNEL_REACH * F.col("h") / F.col("step")
+    first, last = F.greatest(F.ceil(place - reach), F.lit(0)), F.least(F.floor(place + reach), F.lit(points - 1))
+    near = (counted.join(grids, "g").withColumns({"first": first, "last": last}).where("first <= last")
+            .select("g", "x", "c", "h", "start", "step", F.explode(F.sequence("first", "last")).alias("point")))
+    sums = near.groupBy("g", "point").agg(F.sum(F.col("c") * F.exp(-F.pow((at - F.col("x")) / F.col("h"), 2) / 2)).alias("k"))
+    grid = grids.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(points - 1).cast("long"))).alias("point"))
+    density = F.coalesce("k", F.lit(0.0)) / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))
+    return grid.join(sums, ["g", "point"], "left").select(
+        F.col("g").alias(group), F.col("point").cast("int").alias("point"), at.alias(value), density.alias("density"), "n")

@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
+import csv
+import io
+import zipfile
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import islice
+
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,39 +67,50 @@ def read_interactions_csv(spark: SparkSession, path: str | Sequence[str], schema
 
 
 def read_zipped_csv(spark: SparkSession, path: str, schema: T.StructType, glob: str = "*.zip") -> DataFrame:
-    """Read CSV files packed in zip archives, one archive per task, into declared types.
+    """Read CSV files packed in zip archives by header name into declared types; text is kept exactly.
 
-    Archives arrive as binary files; each task unpacks and parses its archive and emits
-    text columns in Arrow batches, then Spark casts them.  Text is kept exactly.
+    Each packed file is one task's work, so a large archive of many files spreads over the cluster.  Tasks
+    unpack and parse as a stream, and hold only the rows of one batch.  Archives may lie on any file system
+    that Arrow can open.  Columns that a file lacks are null.
     """
-    columns = [f.name for f in schema.fields]
-
-    # Defined here so that it ships to the Python workers by value.
-    def _unzip_csv(batches: Iterable, columns: list[str]):
-        """Parse every CSV member of each zip archive; an unquoted empty field becomes None."""
-        import csv
-        import io
-        import zipfile
-
-        import pandas as pd
-        for pdf in batches:
-            for content in pdf["content"]:
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    for name in zf.namelist():
-                        if not name.lower().endswith(".csv"):
-                            continue
-                        text = zf.read(name).decode("utf-8")
-                        reader = csv.reader(io.StringIO(text, newline=""), quoting=csv.QUOTE_NOTNULL)
-                        header = next(reader, None)
-                        if header is None:
-                            continue
-                        pos = {h: i for i, h in enumerate(header)}
-                        rows = [[(r[pos[c]] if c in pos and pos[c] < len(r) else None) for c in columns]
-                                for r in reader if r]
-                        for start in range(0, len(rows), 10000):
-                            yield pd.DataFrame(rows[start:start + 10000], columns=columns)
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("content")
-    text_schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    parsed = files.mapInPandas(lambda it: _unzip_csv(it, columns), text_schema)
-    return parsed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    columns = schema.fieldNames()
+
+    def members(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for archives in batches:
+            for path in archives["path"]:
+                with _archive(path) as archive:
+                    yield pd.DataFrame([(path, m.filename) for m in archive.infolist() if m.filename.lower().endswith(".csv")],
+                                       columns=["path", "member"], dtype=object)
+
+    def parse(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for found in batches:
+            for path, member in found[["path", "member"]].itertuples(index=False):
+                with _archive(path) as archive, archive.open(member) as packed:
+                    yield from _csv_batches(io.TextIOWrapper(packed, "utf-8-sig", newline=""), columns)
+
+    # Only paths are read here, not what the files hold.
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path")
+    found = archives.mapInPandas(members, "path string, member string").collect()
+    # Spark gives each task an equal run of the list.
+    tasks = spark.createDataFrame(found, "path string, member string").repartitionByRange(max(1, len(found)), "path", "member")
+    parsed = tasks.mapInPandas(parse, T.StructType([T.StructField(c, T.StringType()) for c in columns]))
+    return parsed.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+@contextmanager
+def _archive(path: str) -> Iterator[zipfile.ZipFile]:
+    """A zip archive opened in place: only the parts that are asked for are read."""
+    store, place = fs.FileSystem.from_uri(path)
+    with store.open_input_file(place) as file:
+        # The zip reader looks for marks before the start of tiny files, which only those in memory allow.
+        with zipfile.ZipFile(io.BytesIO(file.read()) if file.size() < 100 else file) as archive:
+            yield archive
+
+
+def _csv_batches(text: io.TextIOBase, columns: Sequence[str], rows_per_batch: int = 10_000) -> Iterator[pd.DataFrame]:
+    """The named columns of a CSV file as text, some rows at a time; only an unquoted empty field is null."""
+    lines = csv.reader(text, quoting=csv.QUOTE_NOTNULL)
+    place = {name: i for i, name in enumerate(next(lines, []))}
+    picked = ([row[place[c]] if place.get(c, len(row)) < len(row) else None for c in columns] for row in lines if row)
+    while rows := list(islice(picked, rows_per_batch)):
+        yield pd.DataFrame(rows, columns=columns, dtype=object)

@@ -92,6 +92,11 @@ def last_events(rows: pd.DataFrame, n: int) -> pd.DataFrame:
     return rows.loc[order].groupby("user_id", dropna=False, sort=False).tail(n)
 
 
+def by_time(event: tuple) -> list[tuple]:
+    """Sort key of an event in the order of ``last_events``; missing values come first."""
+    return [(True, v) if isinstance(v, str) else (False, "") for v in event]
+
+
 def user_histories(interactions: DataFrame, n: int = 3) -> DataFrame:
     """(user_id, history) of the users with new rows in a stream: the items of their last ``n`` events.
 
@@ -109,11 +114,13 @@ def user_histories(interactions: DataFrame, n: int = 3) -> DataFrame:
             yield last_events(rows.reset_index(drop=True), n)
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = pd.DataFrame(dict(zip(EVENT, state.get, strict=True)) if state.exists else {c: [] for c in EVENT}, dtype=object)
+        events = set(zip(*state.get, strict=True)) if state.exists else set()
         for rows in batches:
-            known = last_events(pd.concat([known, rows[EVENT]], ignore_index=True).assign(user_id=0), n)[EVENT]
-        state.update(tuple(known[c].where(known[c].notna(), None).tolist() for c in EVENT))
-        yield pd.DataFrame({"user_id": [key[0]], "history": [known.loc[known["event"].notna(), "item_id"].tolist()]})
+            events.update(rows.loc[rows["event"].notna(), EVENT].itertuples(index=False, name=None))
+            events = set(sorted(events, key=by_time)[-n:])
+        known = sorted(events, key=by_time)
+        state.update(tuple([e[i] for e in known] for i in range(len(EVENT))))
+        yield pd.DataFrame({"user_id": [key[0]], "history": [[e[1] for e in known]]})
 
     return rows.mapInPandas(shorten, rows.schema).groupBy("user_id").applyInPandasWithState(
         update, "user_id string, history array<string>", ", ".join(f"{c} array<string>" for c in EVENT),
