@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mendtable.operators import distributions as dist
 from mendtable.operators import profile
+from mendtable.operators.joins import shared_join
 from mendtable.session import run_dir
 from mendtable.sources.tables import read_table
 from mendtable.sources import versioned
@@ -112,3 +113,59 @@ def quake_latest_revision(spark: SparkSession, data_dir: str, table_dir: str | N
     versioned.upsert(spark, table, quakes(spark, data_dir),
                      merge_latest, "quake_id")
     return versioned.read(spark, table)
+
+
+# ---------------------------------------------------------------- aftershocks
+
+EARTH_KM = 6371.0
+DAY = 86_400_000_000  # in microseconds
+
+
+def surface_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Distance along the surface between two points given in degrees."""
+    half = F.pow(F.sin(F.radians(lat2 - lat1) / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(F.radians(lon2 - lon1) / 2), 2)
+    return 2 * EARTH_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+
+
+def link_aftershocks(catalogue: DataFrame, days: int = 30, km: float = 100.0) -> DataFrame:
+    """For each quake, the greatest of the larger ones up to ``days`` before it and ``km`` away, and its own aftershocks.
+
+    Of equal magnitudes, the earlier quake counts, then the one with the smaller id.  Quakes meet in cubes of
+    space and spans of time.  Cubes know no date line and no poles.  A quake's reach covers two of them in
+    each direction, so it is compared with those nearby only.
+    """
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    placed = catalogue.where("magnitude is not null").select(
+        "quake_id", "latitude", "longitude", "magnitude", (epoch_seconds(F.col("time")) * 1e6).cast("long").alias("at"),
+        (EARTH_KM * F.cos(lat) * F.cos(lon)).alias("x"), (EARTH_KM * F.cos(lat) * F.sin(lon)).alias("y"), (EARTH_KM * F.sin(lat)).alias("z"))
+    main, after = placed, placed
+    reach, span = km * 1.001, days * DAY
+    for axis in ("x", "y", "z"):
+        def cube(place: Column) -> Column:
+            return F.floor(place / (2 * reach))
+        main = main.withColumn(f"in_{axis}", cube(F.col(axis)))
+        after = after.withColumn(f"in_{axis}", F.explode(F.sequence(cube(F.col(axis) - reach), cube(F.col(axis) + reach))))
+    main = main.withColumn("span", F.floor(F.col("at") / span)).drop("x", "y", "z")
+    after = after.withColumn("span", F.explode(F.sequence(F.floor((F.col("at") - span) / span), F.floor(F.col("at") / span)))).drop("x", "y", "z")
+    main = main.withColumnsRenamed({c: f"main_{c}" for c in ("quake_id", "latitude", "longitude", "magnitude", "at")})
+    waited = F.col("at") - F.col("main_at")
+    near = (shared_join(after, main, ["in_x", "in_y", "in_z", "span"])
+            .where((F.col("main_magnitude") > F.col("magnitude")) & (waited > 0) & (waited <= span))
+            .withColumn("km", surface_km(F.col("latitude"), F.col("longitude"), F.col("main_latitude"), F.col("main_longitude")))
+            .where(F.col("km") <= km))
+    first = F.min(F.struct((-F.col("main_magnitude")).alias("m"), "main_at", "main_quake_id", "km", (waited / DAY).alias("days")))
+    links = near.groupBy("quake_id").agg(first.alias("f")).select(
+        "quake_id", F.col("f.main_quake_id").alias("mainshock_id"), F.col("f.km").alias("distance_km"), F.col("f.days").alias("days_after"))
+    counts = links.groupBy(F.col("mainshock_id").alias("quake_id")).agg(F.count(F.lit(1)).alias("aftershocks"))
+    return (catalogue.select("quake_id").join(links, "quake_id", "left").join(counts, "quake_id", "left")
+            .withColumn("aftershocks", F.coalesce("aftershocks", F.lit(0))))
+
+
+def quake_declustering(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Link aftershocks to their main shocks, and write the catalogue of independent quakes."""
+    out = out_dir or run_dir(spark, "quake_declustering")
+    catalogue = quake_latest_revision(spark, data_dir, f"{out}/catalogue")
+    link_aftershocks(catalogue).write.parquet(f"{out}/links")
+    links = spark.read.parquet(f"{out}/links")
+    catalogue.join(links.where("mainshock_id is null"), "quake_id", "left_semi").write.parquet(f"{out}/independent")
+    return links
