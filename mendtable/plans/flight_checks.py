@@ -53,7 +53,7 @@ def flight_quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None
     # One pass writes both tables, as two folders.
     checked.write.partitionBy("faulty").parquet(f"{out}/checked")
     faulty = spark.read.parquet(f"{out}/checked").where(F.col("faulty").cast("boolean")).drop("faulty")
-    write_parquet(faulty.groupBy(F.explode("faults").alias("fault")).agg(F.count(F.lit(1)).alias("flights")), f"{out}/report")
+    write_parquet(faulty.select(F.explode("faults").alias("fault")).groupBy("fault").agg(F.count(F.lit(1)).alias("flights")), f"{out}/report")
     return faulty.select(ID, "faults")
 
 
