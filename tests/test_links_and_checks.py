@@ -19,6 +19,15 @@ def test_shared_joins_keep_every_pair_once(spark):
     assert sorted(got.collect()) == sorted(left.join(right, "k").collect())
 
 
+def test_shared_joins_send_neither_side_to_the_driver(spark):
+    folder = run_dir(spark, "shared_join_test")
+    spark.range(100).selectExpr("id % 7 as k", "id as l").write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    repeated = rows.select("k", "l", F.explode(F.sequence(F.lit(1), F.lit(50))).alias("copy"))
+    plan = shared_join(repeated, rows.withColumnRenamed("l", "r"), ["k"])._jdf.queryExecution().sparkPlan()
+    assert plan.nodeName() == "Project" and plan.children().head().nodeName() == "SortMergeJoin"
+
+
 def test_related_items_equal_counted_pairs(spark):
     rng = np.random.default_rng(5)
     # Made-up events: one user touches every item, some events repeat, some show no interest.
