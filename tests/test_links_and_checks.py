@@ -51,6 +51,22 @@ def test_related_items_equal_counted_pairs(spark):
     assert {tuple(r) for r in got.collect()} == expected and len(expected) > 60
 
 
+def test_the_busiest_user_is_not_asked_for_pairs(spark, monkeypatch):
+    asked = []
+
+    def join(left, right, keys, **options):
+        asked.extend(r.user_id for r in left.collect())
+        return shared_join(left, right, keys, **options)
+
+    monkeypatch.setattr(recommend, "shared_join", join)
+    events = [("busy", f"i{i}", "click") for i in range(50)] + [(u, i, "click") for u, i in (("a", "i1"), ("a", "i2"), ("b", "i2"), ("b", "i3"), ("b", "i1"), ("c", "i4"))]
+    got = recommend.related_by_users(spark.createDataFrame(events, "user_id string, item_id string, event_type string"),
+                                     spark.createDataFrame([(f"i{i}",) for i in range(50)], "item_id string"))
+    assert {(r.item_id, r.related_id, r.common) for r in got.collect()} == {
+        (a, b, 3 if {a, b} == {"i1", "i2"} else 2) for a in ("i1", "i2", "i3") for b in ("i1", "i2", "i3") if a != b}
+    assert sorted(asked) == ["a", "a", "b", "b", "b", "c"]
+
+
 def test_aftershocks_equal_a_search_of_all_quakes(spark):
     rng = np.random.default_rng(8)
     start = dt.datetime(2024, 1, 1)
