@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 
 from mendtable.operators.missingness import missingness_drivers
+from mendtable.operators.ranking import item_ranks
 from mendtable.plans import flights, passengers, recommend
 
 
@@ -124,3 +125,10 @@ def test_holdout_ranks_agree_with_brute_force(spark, sf001):
             score = {i: round(float(np.dot(np.array(query, float), np.array(vectors[i], float))), 9) for i in items}
             assert row["text_rank"] == 1 + sorted(items, key=lambda i: (-score[i], i)).index(item)
     assert rows == len(got) > 0
+
+
+def test_ranks_in_blocks_without_items_or_users(spark):
+    items = spark.createDataFrame([(f"i{i}", [float(i), 1.0], i % 3) for i in range(6)], "item_id string, ivec array<float>, events long")
+    asked = spark.createDataFrame([(f"u{i}", f"i{i}", [f"i{5 - i}"], [1.0, 0.0]) for i in range(3)], "user_id string, item_id string, seen array<string>, qvec array<float>")
+    got = {tuple(r) for r in item_ranks(asked, items, block_rows=1).collect()}
+    assert got == {("u0", 5, 5, 4), ("u1", 5, 4, 3), ("u2", 5, 3, 1)}
