@@ -2,7 +2,7 @@
 
 Texts with equal shingle sets share one representative.  Two sets that reach the threshold must share one
 of their first (1 - threshold) shingles in any fixed order (prefix filter), so representatives that share
-such a shingle meet in a block.  The order puts shingles that a sample shows to be common last, so that
+such a shingle meet in a block.  The order puts shingles that many of the texts hold last, so that
 boilerplate lines don't fill blocks.  It affects speed only: any order finds every link.
 
 Within a block, a tree holds OR-combined bitmaps and size ranges of its sets.  Walking the tree against
@@ -29,28 +29,41 @@ from mendtable.llm.shingles import shingle_set
 #: Children of a tree node.
 FAN_OUT = 8
 
+#: Bits of a shingle by which texts are counted.
+COUNTED_BITS = 22
+
 
 def _least_overlap(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     """Smallest overlap with which sets of sizes a and b reach the threshold."""
     return -(-percent * (a + b) // (100 + percent))
 
 
-def _common_shingles(docs: DataFrame, width: int, sample_docs: int, sample_share: float) -> np.ndarray:
-    """Shingles found in at least ``sample_share`` of a seeded sample of about ``sample_docs`` texts.
+def _common_shingles(docs: DataFrame, width: int, share: float) -> np.ndarray:
+    """Flags per value of a shingle's last ``COUNTED_BITS`` bits: true if more than ``share`` of all texts hold such a shingle.
 
-    The sample bounds the result at (mean set size / sample_share) values, whatever the corpus size.
+    Each task counts its texts in one array of fixed size, and Spark adds up these arrays in slices.
     """
-    rate = min(1.0, sample_docs / max(1, docs.count()))
+    slices = 256
 
-    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = np.zeros(1 << COUNTED_BITS, np.uint32)
         for batch in batches:
             for text in batch["text"]:
-                yield pd.DataFrame({"s": shingle_set(text, width).view(np.int64)})
+                held[shingle_set(text, width) & np.uint64(len(held) - 1)] += 1  # once per text
+        if held.any():
+            yield pd.DataFrame({"slice": range(slices), "counts": [part.tobytes() for part in np.split(held, slices)]})
+
+    least = max(2.0, share * docs.count())
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(counts, np.uint32).astype(np.int64) for counts in rows["counts"])
+        return pd.DataFrame({"place": np.flatnonzero(total > least) + int(rows["slice"].iat[0]) * len(total)})
 
-    counts = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**20)) < rate * 2**20).select(F.col("text").cast("binary").alias("text"))
-              .mapInPandas(shingles, "s long").groupBy("s").count())
-    found = counts.where(F.col("count") >= max(3, int(sample_docs * sample_share))).select("s").toPandas()["s"]
-    return np.sort(found.to_numpy(np.int64).view(np.uint64))
+    found = (docs.select(F.col("text").cast("binary").alias("text")).mapInPandas(count, "slice int, counts binary")
+             .groupBy("slice").applyInPandas(add, "place long").toPandas())
+    common = np.zeros(1 << COUNTED_BITS, bool)
+    common[found["place"].to_numpy(np.int64)] = True
+    return common
 
 
 def _profile(docs: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
@@ -65,9 +78,7 @@ def _profile(docs: DataFrame, width: int, percent: int, common: np.ndarray) -> D
                 s = shingle_set(text, width)
                 n = len(s)
                 digest = blake2b(s.tobytes(), digest_size=16).hexdigest()
-                late = np.zeros(n, bool)
-                if n and len(last):
-                    late = last[np.minimum(np.searchsorted(last, s), len(last) - 1)] == s
+                late = last[s & np.uint64(len(last) - 1)]
                 keep = n - -(-percent * n // 100) + 1 if n else 0
                 first = np.concatenate((s[~late], s[late]))[:keep]
                 rows.append((doc_id, n, digest, first.view(np.int64)))
@@ -159,7 +170,7 @@ def _tasks(met: DataFrame, chunk: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, chunk: int = 2048,
-                    sample_docs: int = 8000, sample_share: float = 0.0004) -> DataFrame:
+                    common_share: float = 0.0004) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id.
 
     Two documents link when 100 * |A and B| >= percent * |A or B| for their sets of ``width``-word
@@ -168,7 +179,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, chunk: i
     Other columns are ignored.  ``chunk`` bounds the sets that one task holds at a time.
     """
     docs = docs.select("doc_id", "text")
-    profile = stored(_profile(docs, width, percent, _common_shingles(docs, width, sample_docs, sample_share)), "shingles")
+    profile = stored(_profile(docs, width, percent, _common_shingles(docs, width, common_share)), "shingles")
     filled = profile.where("n_shingles > 0")
     same = filled.groupBy("digest").agg(F.min("doc_id").alias("rep"))
     reps = filled.groupBy("digest").agg(F.min_by(F.struct("doc_id", "n_shingles", "prefix"), "doc_id").alias("r")).select("r.*")

@@ -44,6 +44,13 @@ def test_near_duplicates_match_all_pairs(spark):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
 
 
+def test_common_shingles_are_counted_over_all_texts(spark):
+    texts = [f"text number {i} of many here" + (" all rights are reserved now" if i >= 280 else "") for i in range(300)]
+    common = jaccard_join._common_shingles(_documents(spark, texts), 5, 0.05)
+    known = jaccard_join.shingle_set(b"all rights are reserved now") & np.uint64(len(common) - 1)
+    assert common[known].all() and common.sum() == 4  # with those that begin before the phrase
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert jaccard_join.near_duplicates(_documents(spark, [])).count() == 0
 
