@@ -3,6 +3,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+from mendtable.operators import similarity
 from mendtable.operators.similarity import top_k_inner_product
 from mendtable.plans.quakes import merge_latest
 from mendtable.plans.recommend import NO_HISTORY, user_profiles
@@ -30,6 +31,18 @@ def test_top_k_equals_brute_force(spark):
         assert list(mine.item_id) == [f"i{j}" for j in order]
 
 
+def test_exact_search_sends_a_vector_once_per_block(spark, monkeypatch):
+    sent = []
+    score_blocks = similarity._score_blocks
+    monkeypatch.setattr(similarity, "_score_blocks", lambda pairs, *rest: sent.append(pairs.count()) or score_blocks(pairs, *rest))
+    v = np.random.default_rng(1).normal(size=(300, 4))
+    rows = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "id long, v array<double>")
+    found = top_k_inner_product(rows.select(F.col("id").alias("qid"), F.col("v").alias("qvec")),
+                                rows.select(F.col("id").alias("item_id"), F.col("v").alias("ivec")), 3, block=70).collect()
+    assert {(r.qid, r["rank"], r.item_id) for r in found} == {(q, n, int(i)) for q in range(300) for n, i in enumerate(np.argsort(-(v @ v[q]))[:3], 1)}
+    assert sent == [300]
+
+
 def test_profiles_no_history_and_unknown_items(spark):
     ev = spark.createDataFrame([
         ("u1", "x9", "2026-01-01 10:00:00", "click"), ("u1", "a", "2026-01-01 09:00:00", "purchase"),
