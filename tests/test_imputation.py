@@ -5,6 +5,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from mendtable.operators.features import fit_boxcox, quartile_edges, size_class
+from mendtable.operators import mice as mice_module
 from mendtable.operators.mice import mice
 from mendtable.operators.models import fit_least_squares
 from mendtable.operators.neighbors import block_neighbours, knn_fill
@@ -192,3 +193,16 @@ def test_one_dimensional_grouped_nearest_equals_brute_force(spark):
         order = np.lexsort((part.id.to_numpy(), d))[:3]
         assert list(grp.sort_values("rank").did) == list(part.id.to_numpy()[order])
     assert got.groupby(["dataset", "rid"]).ngroups == int(pdf.recv.sum())
+
+
+def test_sweeps_over_one_column_with_gaps_fit_once(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    rows = [(i, float(rng.normal()), None if i % 4 == 0 else float(rng.integers(50))) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, a double, b double")
+    # With a learner of its own for the column, every sweep is carried out.
+    each_sweep = mice_module.mice(df, "id", ["a", "b"], datasets=3, sweeps=4, candidates=3, learners={"b": mice_module.least_squares})
+    fits = []
+    fit = mice_module.fit_per_dataset
+    monkeypatch.setattr(mice_module, "fit_per_dataset", lambda *args: fits.append(1) or fit(*args))
+    once = mice_module.mice(df, "id", ["a", "b"], datasets=3, sweeps=4, candidates=3)
+    assert sorted(once.collect()) == sorted(each_sweep.select(once.columns).collect()) and len(fits) == 1
