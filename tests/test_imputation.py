@@ -8,7 +8,7 @@ from mendtable.operators.features import fit_boxcox, quartile_edges, size_class
 from mendtable.operators import mice as mice_module
 from mendtable.operators.mice import mice
 from mendtable.operators.models import fit_least_squares
-from mendtable.operators.neighbors import block_neighbours, knn_fill
+from mendtable.operators.neighbors import CellTree, block_neighbours, knn_fill, nearest
 from mendtable.operators.sampling import flag_lowest
 from mendtable.functions.rowhash import uniform
 from mendtable.plans.inventory import fill_group_median
@@ -91,6 +91,41 @@ def test_knn_fill_within_groups_matches_brute_force(spark):
         assert np.isclose(got[row["id"]], (near if len(near) else donors)["y"].mean())
 
 
+def test_nearest_over_many_cells_equals_brute_force(spark):
+    rng = np.random.default_rng(3)
+    n = 6000
+    x = np.round(rng.normal(size=(n, 3)) * [100, 60, 1], 1)
+    x[rng.random(n) < 0.1, 1] = np.nan
+    x[:40] = x[40]  # copies: ties broken by id
+    pdf = pd.DataFrame({"id": np.arange(n), "a": x[:, 0], "b": x[:, 1], "c": x[:, 2], "y": np.where(rng.random(n) < 0.1, np.nan, x[:, 0])})
+    df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None), "id long, a double, b double, c double, y double")
+    feats = ["a", "b", "c", "y"]
+    near = nearest(df.where("y is null"), df.where("y is not null"), "id", feats, 3, carry=["y"], block_rows=64)
+    got = near.groupBy("rid").agg(F.avg("c_y").alias("y")).toPandas().set_index("rid")["y"]
+    want = brute_knn(pdf, feats, "y", 3)
+    assert np.allclose(got.reindex(want.index).to_numpy(), want.to_numpy())
+
+
+def test_cells_within_reach_hold_every_near_donor():
+    rng = np.random.default_rng(8)
+    x = np.column_stack((rng.integers(0, 2, 5000), rng.normal(size=(5000, 3)) * [50, 20, 1]))
+    x[:, 1:][rng.random((5000, 3)) < 0.1] = np.nan
+    donors, receivers = x[:4800], x[4800:]
+    tree = CellTree(donors[::10], 6)
+    cell = tree.cell(donors)
+    own = [donors[cell == c] for c in range(64)]
+    tree.bound(*(np.array([f(np.vstack((rows, edge)), axis=0) for rows in own]) for f, edge in (
+        (np.fmin.reduce, np.full(4, np.inf)), (np.fmax.reduce, np.full(4, -np.inf)))), np.array([np.isnan(rows).any(axis=0) for rows in own]))
+    both = ~np.isnan(receivers[:, None, 1:]) & ~np.isnan(donors[None, :, 1:])
+    shared = both.sum(axis=2)
+    square = 3 / np.maximum(shared, 1) * np.where(both, (receivers[:, None, 1:] - donors[None, :, 1:]) ** 2, 0).sum(axis=2)
+    near = (square <= 25) & (shared > 0) & (receivers[:, None, 0] == donors[None, :, 0])
+    met = np.zeros((200, 64), bool)
+    for i, c in tree.within(receivers, np.full(200, 25.0), 3):
+        met[i, c] = True
+    assert met[:, cell][near].all() and met.mean() < 0.5
+
+
 def test_flag_lowest_exact_count(spark):
     df = spark.range(0, 1111).withColumnRenamed("id", "k")
     out = flag_lowest(df, uniform("x", "k"), ["k"], 222, buckets=16)
