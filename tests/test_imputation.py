@@ -106,6 +106,19 @@ def test_nearest_over_many_cells_equals_brute_force(spark):
     assert np.allclose(got.reindex(want.index).to_numpy(), want.to_numpy())
 
 
+def test_cells_of_other_groups_are_never_met():
+    rng = np.random.default_rng(4)
+    group = rng.choice([-5.0, 1.0, 7.0, 9.0], 4000)
+    x = np.column_stack((group, rng.normal(size=(4000, 2))))
+    tree = CellTree(x[::4], 5)
+    cell = tree.cell(x)
+    # The tree cuts by group first, so each cell holds one group.
+    assert all(len(set(group[cell == c])) <= 1 for c in range(32)) and len(set(cell)) == 32
+    tree.bound(*(np.array([f(x[cell == c], axis=0) for c in range(32)]) for f in (np.min, np.max)), np.zeros((32, 3), bool))
+    for i, c in tree.within(x[:500], np.full(500, np.inf), 2):
+        assert all(group[cell == b][0] == group[a] for a, b in zip(i, c, strict=True))
+
+
 def test_cells_within_reach_hold_every_near_donor():
     rng = np.random.default_rng(8)
     x = np.column_stack((rng.integers(0, 2, 5000), rng.normal(size=(5000, 3)) * [50, 20, 1]))
