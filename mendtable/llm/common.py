@@ -10,7 +10,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mendtable.session import run_dir
+from mendtable.session import delete_table, run_dir
 
 
 def ascii_lower(text: str | Column) -> Column:
@@ -22,12 +22,6 @@ def ascii_lower(text: str | Column) -> Column:
 _SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
-def delete_table(spark: SparkSession, path: str) -> None:
-    """Delete a folder that this run has written to the shared folder."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
-
-
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[None]:
     """Delete the tables that :func:`stored` writes inside this block when it ends.
