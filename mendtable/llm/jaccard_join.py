@@ -13,6 +13,7 @@ are cut into chunks, and each pair of chunks is a task of its own.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -32,12 +33,26 @@ FAN_OUT = 8
 #: Bits of a shingle by which texts are counted.
 COUNTED_BITS = 22
 
+#: Bits of a shingle by which texts meet.  If two shingles agree in them, their texts meet without need, but no link is lost.
+MET_BITS = 40
+
 
 def _least_overlap(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     """Smallest overlap with which sets of sizes a and b reach the threshold."""
     return -(-percent * (a + b) // (100 + percent))
 
 
+def packed(counts: np.ndarray) -> bytes:
+    """Counts, most of them small, in few bytes."""
+    return zlib.compress(counts.astype(np.min_scalar_type(counts.max(initial=0))).tobytes(), 1)
+
+
+def unpacked(data: bytes, size: int) -> np.ndarray:
+    """The ``size`` counts that :func:`packed` was given."""
+    plain = zlib.decompress(data)
+    return np.frombuffer(plain, f"u{len(plain) // size}").astype(np.int64)
+
+
 def _common_shingles(docs: DataFrame, width: int, share: float) -> np.ndarray:
     """Flags per value of a shingle's last ``COUNTED_BITS`` bits: true if more than ``share`` of all texts hold such a shingle.
 
@@ -51,12 +66,12 @@ def _common_shingles(docs: DataFrame, width: int, share: float) -> np.ndarray:
             for text in batch["text"]:
                 held[shingle_set(text, width) & np.uint64(len(held) - 1)] += 1  # once per text
         if held.any():
-            yield pd.DataFrame({"slice": range(slices), "counts": [part.tobytes() for part in np.split(held, slices)]})
+            yield pd.DataFrame({"slice": range(slices), "counts": [packed(part) for part in np.split(held, slices)]})
 
     least = max(2.0, share * docs.count())
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(counts, np.uint32).astype(np.int64) for counts in rows["counts"])
+        total = sum(unpacked(counts, (1 << COUNTED_BITS) // slices) for counts in rows["counts"])
         return pd.DataFrame({"place": np.flatnonzero(total > least) + int(rows["slice"].iat[0]) * len(total)})
 
     found = (docs.select(F.col("text").cast("binary").alias("text")).mapInPandas(count, "slice int, counts binary")
@@ -191,6 +206,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, chunk: i
     fits = (F.lead("n_shingles").over(by_size) <= F.col("most")) | (
         F.max("most").over(by_size.rowsBetween(Window.unboundedPreceding, -1)) >= F.col("n_shingles"))
     met = (reps.select("doc_id", "n_shingles", F.posexplode("prefix").alias("place", "s")).withColumn("most", most)
+           .withColumn("s", F.col("s").bitwiseAND(F.lit((1 << MET_BITS) - 1)))
            .withColumn("fits", fits).withColumn("block", F.min(F.when(F.col("fits"), F.col("doc_id"))).over(Window.partitionBy("s")))
            .where("fits").select("block", "doc_id").distinct())
     places = _tasks(stored(met, "blocks"), chunk)

@@ -196,3 +196,12 @@ def test_grades_on_held_out_documents(spark):
     assert right > 0.95 and 0 <= found[-3].top_probability <= 1
     unrated = quality.fit_grades(held_out.where(F.lit(False))).score(held_out)
     assert unrated.where("top_probability = 1 and expected_grade = 2").count() == 301
+
+
+def test_counts_of_shingles_take_little_room():
+    rng = np.random.default_rng(0)
+    for most in (0, 1, 300, 70_000):
+        counts = np.where(rng.random(16_384) < 0.1, rng.integers(0, most + 1, 16_384), 0).astype(np.uint32)
+        data = jaccard_join.packed(counts)
+        assert (jaccard_join.unpacked(data, len(counts)) == counts).all()
+        assert len(data) < counts.nbytes / 8
