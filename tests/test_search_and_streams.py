@@ -43,6 +43,18 @@ def test_exact_search_sends_a_vector_once_per_block(spark, monkeypatch):
     assert sent == [300]
 
 
+def test_best_scores_are_exact_with_ties_and_large_numbers():
+    rng = np.random.default_rng(4)
+    v = np.repeat(rng.normal(size=(10_000, 6)), 2, axis=0)  # each vector twice
+    for q, v in ((v[:5], v), (v[:5] * 1e30, v * 1e30), (np.ones((5, 6)), np.ones((20_000, 6)))):
+        with np.errstate(over="ignore"):
+            i, j, score = similarity._best(q, v, v.astype(np.float32), float(np.linalg.norm(v, axis=1).max()), 5)
+        exact = np.einsum("id,jd->ij", q, v)
+        best = np.argsort(-np.round(exact / exact.max(), 12), axis=1, kind="stable")[:, :5]
+        assert (i == np.repeat(range(5), 5)).all() and (j.reshape(5, 5) == best).all()
+        assert np.allclose(score, exact[i, j], rtol=1e-12)
+
+
 def test_profiles_no_history_and_unknown_items(spark):
     ev = spark.createDataFrame([
         ("u1", "x9", "2026-01-01 10:00:00", "click"), ("u1", "a", "2026-01-01 09:00:00", "purchase"),
