@@ -55,6 +55,16 @@ def test_best_scores_are_exact_with_ties_and_large_numbers():
         assert np.allclose(score, exact[i, j], rtol=1e-12)
 
 
+def test_short_vectors_meet_in_large_blocks(spark, monkeypatch):
+    blocks = []
+    score_blocks = similarity._score_blocks
+    monkeypatch.setattr(similarity, "_score_blocks", lambda *all: blocks.append(all[-1]) or score_blocks(*all))
+    for length in (64, 768):
+        rows = spark.createDataFrame([(i, [float(i)] * length) for i in range(5)], "id long, v array<float>")
+        top_k_inner_product(rows.select(F.col("id").alias("qid"), F.col("v").alias("qvec")), rows.select(F.col("id").alias("item_id"), F.col("v").alias("ivec")), 1)
+    assert blocks == [65536, 8192]
+
+
 def test_profiles_no_history_and_unknown_items(spark):
     ev = spark.createDataFrame([
         ("u1", "x9", "2026-01-01 10:00:00", "click"), ("u1", "a", "2026-01-01 09:00:00", "purchase"),
