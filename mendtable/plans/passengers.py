@@ -118,15 +118,23 @@ def age_mice_pooled(spark: SparkSession, data_dir: str, datasets: int = 50) -> D
                                          / (F.size("draws") - 1))))
 
 
-def pooled_fits(observed: DataFrame, completed: DataFrame, predictors: list[str], target: str, datasets: int) -> DataFrame:
+def pooled_fits(observed: DataFrame, completed: DataFrame, predictors: list[str], target: str, datasets: int, only_gaps: bool = False) -> DataFrame:
     """Least squares on each completed dataset, pooled so that errors include what the gaps leave open.
 
     One row per term.  The variance of a pooled estimate is the mean variance within datasets plus
     (1 + 1/datasets) times the variance between them.  complete_case is the same fit on the rows of
     ``observed`` without gaps.  If a dataset can't be fitted, its entries and the pooled values are null.
+
+    With ``only_gaps``, ``completed`` holds only the rows that have gaps in ``observed``.  The others, alike in all
+    datasets, are then summed up once.
     """
-    alone = models.least_squares_errors(observed.withColumn("dataset", F.lit(0)), predictors, target, "dataset").get(0)
-    fits = models.least_squares_errors(completed, predictors, target, "dataset")
+    columns = [*predictors, target]
+    whole = models.moments(observed.withColumn("dataset", F.lit(0)), columns, "dataset").get(0)
+    found = models.moments(completed, columns, "dataset")
+    if only_gaps:
+        found = {d: both for d in range(datasets) if (both := models.joined_moments(whole, found.get(d)))}
+    alone = models.least_squares_errors(whole) if whole else None
+    fits = {d: models.least_squares_errors(m) for d, m in found.items()}
     rows = []
     for i, term in enumerate(["intercept", *predictors]):
         estimates, variances = ([float(fits[d][part][i]) if fits.get(d) else None for d in range(datasets)] for part in (0, 1))
@@ -143,7 +151,8 @@ def pooled_fits(observed: DataFrame, completed: DataFrame, predictors: list[str]
 def pooled_survival_model(spark: SparkSession, data_dir: str, datasets: int = 50) -> DataFrame:
     """Survival explained by class, age, family and fare, pooled over fifty completions of age."""
     df = passengers(spark, data_dir)
-    return pooled_fits(df, age_datasets(df, datasets), ["pclass", "age", "sibsp", "parch", "fare"], "survived", datasets)
+    filled = age_datasets(df, datasets).where(" or ".join(f"__miss_{c}" for c in NUMERIC))
+    return pooled_fits(df, filled, ["pclass", "age", "sibsp", "parch", "fare"], "survived", datasets, only_gaps=True)
 
 
 def age_imputed_distributions(spark: SparkSession, data_dir: str, width: float = 5.0) -> DataFrame:

@@ -89,6 +89,18 @@ def test_pooled_fits_agree_with_numpy(spark):
     assert np.allclose(got["std_error"], np.sqrt(var.mean(0) + 4 / 3 * coef.var(0, ddof=1)))
 
 
+def test_pooled_fits_take_rows_without_gaps_once(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, *map(float, rng.normal(50, 9, 2))) for i in range(90)]
+    observed = spark.createDataFrame([(i, None if i < 20 else a, y) for i, a, y in rows], "id int, a double, y double")
+    completed = spark.createDataFrame([(d, i, a + d if i < 20 else a, y) for d in range(3) for i, a, y in rows], "dataset int, id int, a double, y double")
+    every = passengers.pooled_fits(observed, completed, ["a"], "y", 3).toPandas()
+    gaps = passengers.pooled_fits(observed, completed.where("id < 20"), ["a"], "y", 3, only_gaps=True).toPandas()
+    for c in ("complete_case", "estimate", "within", "between", "std_error"):
+        assert np.allclose(every[c], gaps[c])
+    assert np.allclose(np.stack(every["variances"]), np.stack(gaps["variances"]))
+
+
 def test_dependent_columns_give_nulls(spark):
     df = spark.range(50).selectExpr("0 dataset", "id a", "2 * id + 1 b", "id % 7 y")
     got = passengers.pooled_fits(df, df, ["a", "b"], "y", 1).collect()
