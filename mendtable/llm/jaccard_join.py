@@ -54,7 +54,9 @@ def unpacked(data: bytes, size: int) -> np.ndarray:
 
 
 def _common_shingles(docs: DataFrame, width: int, share: float) -> np.ndarray:
-    """Flags per value of a shingle's last ``COUNTED_BITS`` bits: true if more than ``share`` of all texts hold such a shingle.
+    """Flags per value of a shingle's last ``COUNTED_BITS`` bits: true if more than ``share`` of all texts hold such a shingle, or
+    clearly more texts than hold those of most other values.  In a large corpus, many rare shingles share each value, so that
+    the second limit is the lower one.
 
     Each task counts its texts in one array of fixed size, and Spark adds up these arrays in slices.
     """
@@ -72,7 +74,9 @@ def _common_shingles(docs: DataFrame, width: int, share: float) -> np.ndarray:
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         total = sum(unpacked(counts, (1 << COUNTED_BITS) // slices) for counts in rows["counts"])
-        return pd.DataFrame({"place": np.flatnonzero(total > least) + int(rows["slice"].iat[0]) * len(total)})
+        usual = np.median(total)
+        limit = min(least, usual + 6 * np.sqrt(usual) + 2)
+        return pd.DataFrame({"place": np.flatnonzero(total > limit) + int(rows["slice"].iat[0]) * len(total)})
 
     found = (docs.select(F.col("text").cast("binary").alias("text")).mapInPandas(count, "slice int, counts binary")
              .groupBy("slice").applyInPandas(add, "place long").toPandas())

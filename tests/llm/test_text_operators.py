@@ -205,3 +205,14 @@ def test_counts_of_shingles_take_little_room():
         data = jaccard_join.packed(counts)
         assert (jaccard_join.unpacked(data, len(counts)) == counts).all()
         assert len(data) < counts.nbytes / 8
+
+
+def test_frequent_shingles_stand_out_in_a_large_corpus(spark, monkeypatch):
+    # Few counters stand for a corpus in which many rare shingles share each one.
+    monkeypatch.setattr(jaccard_join, "COUNTED_BITS", 12)
+    rng = np.random.default_rng(0)
+    line = "this line stands in one text of ten"
+    texts = [" ".join(map(str, rng.integers(10**9, size=60))) + (f" {line}" if i % 10 == 0 else "") for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    common = jaccard_join._common_shingles(docs, 5, 0.5)
+    assert common[shingle_set(line.encode()) & np.uint64(4095)].all() and common.sum() < 20
